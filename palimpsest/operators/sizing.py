@@ -11,6 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palimpsest.session import shared_root
+
 # About 40 bytes per row for the narrow key/weight tables this is used on.
 DEFAULT_MAX_ROWS = 1_000_000
 
@@ -25,3 +27,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataF
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut.
+
+    Used where a result feeds several later stages or an iteration: the
+    stages read the stored rows, and a lost executor does not force the
+    whole lineage to be recomputed.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
