@@ -46,3 +46,14 @@ def read_partitioned(spark: SparkSession, path: str, schema=None, fmt: str = "pa
     else:
         reader = reader.option("basePath", path)
     return reader.load(path)
+
+
+def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
+                   partition_cols=("wiki", "dump"), max_records: int | None = None) -> DataFrame:
+    """Write ``df`` partitioned and return the stored table.
+
+    It is read back with the written schema, so partition columns keep
+    their types (a dump such as ``20260201`` stays a string).
+    """
+    write_partitioned(df, path, fmt, partition_cols, max_records)
+    return df.sparkSession.read.schema(df.schema).format(FORMATS[fmt]).load(path)
