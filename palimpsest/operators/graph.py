@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from palimpsest.operators.sizing import checkpointed
 
-CHECKPOINT_EVERY = 4
+# Rank vectors of at most this many nodes (about 16 bytes each) are
+# broadcast to the tasks holding the edges.
+BROADCAST_NODES = 2_000_000
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -76,61 +78,82 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-12, max_iter: int = 200) -> DataFrame:
+             tol: float = 2e-6, max_iter: int = 400, check_every: int = 8) -> DataFrame:
     """(p_id, rank): the PageRank fixed point with uniform teleport, where
     nodes without out-links spread their rank uniformly over all nodes.
 
-    Iterates until the L1 change of the rank vector falls below ``tol``
-    times the node count's inverse; ranks sum to 1.
+    The uniform share of dangling nodes only rescales the solution: with
+    P the link matrix (rows of dangling nodes empty), the fixed point of
+    y = (1 - d)/N + d P^T y is proportional to the PageRank vector.  So a
+    step needs no global sum: one join of the weighted edges with y and one
+    aggregation by target.  y is kept sparse (nodes without in-links hold
+    the teleport value implicitly).  Every ``check_every`` steps y is
+    checkpointed and the largest relative change of the last step is
+    measured; below ``tol`` the loop stops (the remaining error is about
+    d / (1 - d) times that change).  One normalisation at the end makes the
+    ranks sum to 1.
     """
     n = nodes.count()
     if n == 0:
         return nodes.select("p_id", F.lit(0.0).alias("rank"))
+    teleport = (1.0 - damping) / n
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = checkpointed(edges.join(out_deg, "src")
-                            .select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
-    has_out = out_deg.select(F.col("src").alias("p_id"), F.lit(True).alias("has_out"))
-    state = checkpointed(nodes.select("p_id").join(has_out, "p_id", "left")
-                         .select("p_id", F.coalesce("has_out", F.lit(False)).alias("has_out"),
-                                 F.lit(1.0 / n).alias("rank")))
-    for i in range(max_iter):
-        dangling = state.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (weighted.join(state.select(F.col("p_id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("p_id"))
-                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        new = (state.select("p_id", "has_out", F.col("rank").alias("old"))
-               .join(contrib, "p_id", "left")
-               .select("p_id", "has_out", "old",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")))
-        new = checkpointed(new)
-        delta = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        state = new.select("p_id", "has_out", "rank")
-        if delta < tol / n:
+                            .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")))
+
+    # y never has more rows than there are nodes, a number counted above:
+    # below the bound it is broadcast and the edges are never shuffled.
+    small = n <= BROADCAST_NODES
+
+    def step(y):
+        ranks = y.withColumnRenamed("p_id", "src")
+        return (weighted.join(F.broadcast(ranks) if small else ranks, "src", "left")
+                .groupBy(F.col("dst").alias("p_id"))
+                .agg((F.lit(teleport) + F.sum(F.coalesce("y", F.lit(teleport)) * F.col("w"))).alias("y")))
+
+    y = checkpointed(step(nodes.select("p_id", F.lit(teleport).alias("y")).limit(0)))
+    done = 1
+    while done < max_iter:
+        for _ in range(check_every - 1):
+            y = step(y)
+        before = checkpointed(y)
+        y = checkpointed(step(before))
+        done += check_every
+        cur = F.coalesce("y", F.lit(teleport))
+        prev = F.coalesce("prev", F.lit(teleport))
+        change = (y.join(before.withColumnRenamed("y", "prev"), "p_id", "full")
+                  .agg(F.max(F.abs(cur - prev) / cur)).first()[0])
+        if change is None or change < tol:
             break
-    return state.select("p_id", "rank")
+    full = (nodes.select("p_id").join(y, "p_id", "left")
+            .select("p_id", F.coalesce("y", F.lit(teleport)).alias("y")))
+    full = checkpointed(full)
+    total = full.agg(F.sum("y")).first()[0]
+    return full.select("p_id", (F.col("y") / F.lit(total)).alias("rank"))
 
 
 def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
                       weight_col: str | None = None) -> DataFrame:
-    """(p_id, label): synchronous label propagation.
-
-    Every node starts with its own id; in each round it adopts the label
-    carried by the largest total weight of its neighbours (the smallest
-    label on ties) and keeps its own when it has none.  Stops after
-    ``rounds`` or when no label changes.
+    """(p_id, label): synchronous label propagation on an undirected graph.
+
+    Every node starts with its own id.  In each round it adopts the label
+    with the largest total vote among its neighbours' labels and its own
+    current label (which votes like one neighbour).  Ties go to the label
+    with the smallest hash for the round rather than the smallest id, so no
+    single id floods the graph.  Stops after ``rounds`` or when nothing
+    changes.
     """
-    both = edges.select("src", "dst", (F.col(weight_col) if weight_col else F.lit(1.0)).alias("w"))
-    both = checkpointed(both.unionByName(both.select(F.col("dst").alias("src"),
-                                                     F.col("src").alias("dst"), "w")))
+    w = F.col(weight_col) if weight_col else F.lit(1.0)
+    one_way = edges.select("src", "dst", w.alias("w"))
+    both = checkpointed(one_way.unionByName(
+        one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
     labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
-    for _ in range(rounds):
+    for step in range(rounds):
         votes = (both.join(labels, both["src"] == labels["p_id"])
-                 .groupBy(F.col("dst").alias("p_id"), "label")
-                 .agg(F.sum("w").alias("score")))
-        best = Window.partitionBy("p_id").orderBy(F.col("score").desc(), F.col("label").asc())
-        winners = (votes.withColumn("r", F.row_number().over(best)).where(F.col("r") == 1)
-                   .select("p_id", F.col("label").alias("new")))
+                 .select(F.col("dst").alias("p_id"), "label", "w")
+                 .unionByName(labels.select("p_id", "label", F.lit(1.0).alias("w")))
+                 .groupBy("p_id", "label").agg(F.sum("w").alias("score")))
+        winners = best_label(votes, step).withColumnRenamed("label", "new")
         updated = checkpointed(labels.join(winners, "p_id", "left")
                                .select("p_id", F.coalesce("new", "label").alias("label"),
                                        F.col("label").alias("old")))
@@ -141,6 +164,15 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
     return labels
 
 
+def best_label(votes: DataFrame, salt: int, key: str = "p_id") -> DataFrame:
+    """(key, label) with the highest ``score`` per key; ties broken by a
+    hash of (label, salt)."""
+    order = Window.partitionBy(key).orderBy(
+        F.col("score").desc(), F.xxhash64("label", F.lit(salt)).asc(), F.col("label").asc())
+    return (votes.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
+            .select(key, "label"))
+
+
 def follow_redirects(redirects: DataFrame) -> DataFrame:
     """Follow redirect chains to their final page by pointer doubling.
 

@@ -35,6 +35,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` for a file stream source.
+
+    Written as a one-alternative glob so that the source accepts the table
+    whether it is a single file or a folder of part files.
+    """
+    return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` under ``base_dir`` with its declared schema."""
     reader = spark.read
