@@ -38,3 +38,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Raw dump tables can arrive as a few large files, which Spark reads
+    with one task each; CPU-heavy parsing then runs on a handful of cores.
+    When the scan has fewer partitions than the cluster has task slots the
+    rows are dealt out round-robin; a scan that is already split (the usual
+    case for a large dump) is left as it is, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from palimpsest import schemas
 from palimpsest.functions.contributors import KEY, rank_order
 from palimpsest.operators.graph import follow_redirects
+from palimpsest.operators.sizing import checkpointed, spread
 from palimpsest.sources import history_dump, link_dump, tables
 from palimpsest.sources.lake import lake_path, write_and_read
 
@@ -25,12 +26,22 @@ LINKS_PER_FILE = 1_000_000
 
 
 def _xml_fragments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fragments of ``.xml`` files parsed and classified once, stored in the
+    checkpoint folder so that the master and the rejects are written from
+    the same parse (and a lost executor does not re-parse the dump)."""
     raw = tables.read_table(spark, base_dir, tables.RAW_HISTORY)
-    return history_dump.classify(raw.where(F.col("file").endswith(".xml")))
+    fragments = spread(raw.where(F.col("file").endswith(".xml")))
+    return checkpointed(history_dump.classify(fragments))
 
 
 def _sql_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tables.read_table(spark, base_dir, tables.RAW_LINKS).where(F.col("file").endswith(".sql"))
+    return spread(tables.read_table(spark, base_dir, tables.RAW_LINKS)
+                  .where(F.col("file").endswith(".sql")))
+
+
+def _parsed_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Link dump items parsed once and stored in the checkpoint folder."""
+    return checkpointed(link_dump.parse(_sql_lines(spark, base_dir)))
 
 
 def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
@@ -80,16 +91,16 @@ def ingest_link_dump(spark: SparkSession, base_dir: str, lake_dir: str | None =
                      links_per_file: int = LINKS_PER_FILE) -> DataFrame:
     """Parse the raw links dump into the link master (at most
     ``links_per_file`` rows per file) and write its rejects beside it."""
-    lines = _sql_lines(spark, base_dir)
-    write_and_read(link_dump.link_rejects(lines), lake_path(spark, "link_rejects", lake_dir))
-    stored = write_and_read(link_dump.link_rows(lines), lake_path(spark, "page_links", lake_dir),
+    parsed = _parsed_links(spark, base_dir)
+    write_and_read(link_dump.link_rejects(None, parsed), lake_path(spark, "link_rejects", lake_dir))
+    stored = write_and_read(link_dump.link_rows(None, parsed), lake_path(spark, "page_links", lake_dir),
                             max_records=links_per_file)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
 
 
 def link_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Cut-off pagelinks statements and malformed tuples of the links dump."""
-    stored = write_and_read(link_dump.link_rejects(_sql_lines(spark, base_dir)),
+    stored = write_and_read(link_dump.link_rejects(None, _parsed_links(spark, base_dir)),
                             lake_path(spark, "link_rejects", lake_dir))
     return stored.select("line_id", "file", "line_no", "tuple", "reason")
 

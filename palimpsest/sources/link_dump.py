@@ -25,13 +25,18 @@ TUPLE = r"(?s)^\((-?\d++),(-?\d++),'((?:[^'\\]++|\\.)*+)',(-?\d++)\)$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file, line) of the ``.sql`` dump files under ``path``, bytes kept.
+    """(line_id, file, line_no, line) of the ``.sql`` dump files under
+    ``path``, bytes kept.
 
     The text source keeps each line's bytes as they are; casting to binary
-    gives them back for Latin-1 decoding.
+    gives them back for Latin-1 decoding.  Lines read this way carry no
+    position (a global line number would need a pass over the whole file),
+    so line_id and line_no are null.
     """
     return (spark.read.option("pathGlobFilter", "*.sql").text(path)
-            .select(F.col("_metadata.file_name").alias("file"),
+            .select(F.lit(None).cast("long").alias("line_id"),
+                    F.col("_metadata.file_name").alias("file"),
+                    F.lit(None).cast("long").alias("line_no"),
                     F.col("value").cast("binary").alias("line")))
 
 
@@ -61,25 +66,41 @@ def items(stmts: DataFrame) -> DataFrame:
         group(2).try_cast("long").alias("pl_namespace"),
         group(3).alias("pl_title"),
         group(4).try_cast("long").alias("pl_from_namespace"))
-    ok = (F.col("tuple").rlike(TUPLE) & F.col("pl_from").isNotNull()
-          & F.col("pl_namespace").isNotNull() & F.col("pl_from_namespace").isNotNull())
+    # A tuple that does not match gives empty groups, hence null numbers.
+    ok = (F.col("pl_from").isNotNull() & F.col("pl_namespace").isNotNull()
+          & F.col("pl_from_namespace").isNotNull())
     return typed.withColumn("ok", ok)
 
 
-def link_rows(lines: DataFrame) -> DataFrame:
+def parse(lines: DataFrame) -> DataFrame:
+    """Every outcome of the pagelinks statements, in one pass: one row per
+    item of a complete statement (``ok`` true for a link tuple) and one row
+    per cut-off statement (``ok`` false, ``tuple`` null, ``truncated``)."""
+    stmts = statements(lines)
+    keep = ["line_id", "file", "line_no", "tuple", "pl_from", "pl_namespace", "pl_title",
+            "pl_from_namespace", "ok"]
+    parsed = items(stmts).select(*keep, F.lit(False).alias("truncated"))
+    cut = (stmts.where(~F.col("complete"))
+           .select("line_id", "file", "line_no", F.lit(None).cast("string").alias("tuple"),
+                   F.lit(None).cast("long").alias("pl_from"), F.lit(None).cast("long").alias("pl_namespace"),
+                   F.lit(None).cast("string").alias("pl_title"),
+                   F.lit(None).cast("long").alias("pl_from_namespace"),
+                   F.lit(False).alias("ok"), F.lit(True).alias("truncated")))
+    return parsed.unionByName(cut)
+
+
+def link_rows(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Link master rows (repeats kept) with wiki and dump from the file name."""
-    return (items(statements(lines)).where(F.col("ok"))
+    parsed = parse(lines) if parsed is None else parsed
+    return (parsed.where(F.col("ok"))
             .select("pl_from", "pl_namespace", "pl_title", "pl_from_namespace",
                     wiki_of("file").alias("wiki"), dump_of("file").alias("dump")))
 
 
-def link_rejects(lines: DataFrame) -> DataFrame:
+def link_rejects(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Cut-off statements ('truncated') and malformed tuples ('bad_tuple')."""
-    stmts = statements(lines)
-    truncated = (stmts.where(~F.col("complete"))
-                 .select("line_id", "file", "line_no", F.lit(None).cast("string").alias("tuple"),
-                         F.lit("truncated").alias("reason")))
-    bad = (items(stmts).where(~F.col("ok"))
-           .select("line_id", "file", "line_no", "tuple", F.lit("bad_tuple").alias("reason")))
-    return (truncated.unionByName(bad)
-            .withColumn("wiki", wiki_of("file")).withColumn("dump", dump_of("file")))
+    parsed = parse(lines) if parsed is None else parsed
+    return (parsed.where(~F.col("ok"))
+            .select("line_id", "file", "line_no", "tuple",
+                    F.when(F.col("truncated"), "truncated").otherwise("bad_tuple").alias("reason"),
+                    wiki_of("file").alias("wiki"), dump_of("file").alias("dump")))
