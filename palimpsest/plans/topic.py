@@ -186,3 +186,49 @@ WHERE count > 0 AND (id IS NULL OR id NOT IN (
 ORDER BY count DESC, name ASC NULLS LAST, id ASC NULLS LAST, ip ASC NULLS LAST
 LIMIT 20
 """).format(kw=KEYWORD)
+
+# The resolved reading, with link titles repaired byte by byte as in
+# palimpsest.plans.link_stats.
+_RESOLVED_TOPIC_SQL = r"""
+WITH pg AS (SELECT DISTINCT p_id, p_namespace, p_title FROM page_history
+            WHERE wiki = 'qywiki' AND dump = '20260201'),
+keyed AS (SELECT p_id, p_namespace AS ns,
+                 CASE WHEN p_namespace <> 0 THEN regexp_replace(p_title, '^[^:]*:', '')
+                      ELSE p_title END AS key FROM pg),
+lk AS (SELECT DISTINCT pl_from, pl_namespace AS ns, replace(regexp_replace(
+          decode(from_hex(coalesce(list_aggregate(list_transform(string_split(pl_title, ''),
+                 lambda x: printf('%02x', unicode(x))), 'string_agg', ''), ''))),
+          '(?s)\\(.)', '\1', 'g'), '_', ' ') AS key
+       FROM page_links WHERE wiki = 'qywiki' AND dump = '20260201'),
+seeds AS (SELECT DISTINCT p_id FROM pg WHERE contains(lower(p_title), lower('{kw}'))),
+outg AS (SELECT DISTINCT keyed.p_id FROM keyed JOIN lk ON lk.ns = keyed.ns AND lk.key = keyed.key
+         WHERE lk.pl_from IN (SELECT p_id FROM seeds)),
+inc AS (SELECT DISTINCT lk.pl_from AS p_id FROM lk JOIN keyed ON lk.ns = keyed.ns AND lk.key = keyed.key
+        WHERE keyed.p_id IN (SELECT p_id FROM seeds) AND lk.pl_from IN (SELECT p_id FROM pg)),
+topic AS (SELECT p_id FROM seeds UNION SELECT p_id FROM outg UNION SELECT p_id FROM inc),
+tp AS (SELECT DISTINCT ON (p_id) * FROM page_history
+       WHERE wiki = 'qywiki' AND dump = '20260201' AND p_id IN (SELECT p_id FROM topic)),
+tr AS (SELECT p_id, unnest(p_revisions) AS r FROM tp)
+"""
+
+TOP_CONTRIBUTORS_RESOLVED_SQL = (_RESOLVED_TOPIC_SQL + """
+SELECT r.r_contributor.r_username AS name, r.r_contributor.r_contributor_id AS id,
+       r.r_contributor.r_contributor_ip AS ip, count(*) AS count
+FROM tr GROUP BY ALL
+ORDER BY count DESC, name ASC NULLS LAST, id ASC NULLS LAST, ip ASC NULLS LAST
+LIMIT 20
+""").replace("{kw}", KEYWORD)
+
+TOPIC_NEIGHBOURHOOD_RESOLVED_SQL = (_RESOLVED_TOPIC_SQL + """
+SELECT t.p_id, (SELECT min(p_title) FROM pg WHERE pg.p_id = t.p_id) AS p_title,
+       t.p_id IN (SELECT p_id FROM seeds) AS is_seed, t.p_id IN (SELECT p_id FROM outg) AS is_outgoing,
+       t.p_id IN (SELECT p_id FROM inc) AS is_incoming
+FROM topic t
+""").replace("{kw}", KEYWORD)
+
+TOPIC_ACTIVITY_BY_MONTH_SQL = (_RESOLVED_TOPIC_SQL + """
+SELECT substr(r.r_timestamp, 1, 7) AS month, count(*) AS revisions, count(DISTINCT p_id) AS pages,
+       count(DISTINCT (r.r_contributor.r_username, r.r_contributor.r_contributor_id,
+                       r.r_contributor.r_contributor_ip)) AS contributors
+FROM tr GROUP BY 1
+""").replace("{kw}", KEYWORD)
