@@ -50,45 +50,36 @@ def statements(lines: DataFrame) -> DataFrame:
             .withColumn("complete", F.col("text").endswith(";")))
 
 
-def items(stmts: DataFrame) -> DataFrame:
-    """One row per item of each complete statement, with ``ok`` telling
-    whether it is a well-formed link tuple, and the typed link columns."""
+def parse(lines: DataFrame) -> DataFrame:
+    """Every outcome of the pagelinks statements in one pass over the lines.
+
+    A complete statement gives one row per item, with ``ok`` true for a
+    well-formed link tuple and the typed link columns; a cut-off statement
+    gives one row with ``truncated`` true and a null ``tuple``.
+    """
+    stmts = statements(lines)
     payload = F.expr(f"substring(text, {len(PREFIX) + 1}, length(text) - {len(PREFIX) + 1})")
-    exploded = (stmts.where(F.col("complete"))
-                .select("*", F.explode(F.regexp_extract_all(payload, F.lit(ITEM), 0)).alias("tuple")))
+    tuples = (F.when(F.col("complete"), F.regexp_extract_all(payload, F.lit(ITEM), 0))
+              .otherwise(F.array(F.lit(None).cast("string"))))
+    exploded = stmts.select("line_id", "file", "line_no", "complete",
+                            F.explode(tuples).alias("tuple"))
 
     def group(i):
         return F.regexp_extract("tuple", TUPLE, i)
 
     typed = exploded.select(
-        "*",
+        "line_id", "file", "line_no", "tuple",
         group(1).try_cast("long").alias("pl_from"),
         group(2).try_cast("long").alias("pl_namespace"),
         group(3).alias("pl_title"),
-        group(4).try_cast("long").alias("pl_from_namespace"))
+        group(4).try_cast("long").alias("pl_from_namespace"),
+        (~F.col("complete")).alias("truncated"))
     # A tuple that does not match gives empty groups, hence null numbers.
     ok = (F.col("pl_from").isNotNull() & F.col("pl_namespace").isNotNull()
-          & F.col("pl_from_namespace").isNotNull())
+          & F.col("pl_from_namespace").isNotNull() & ~F.col("truncated"))
     return typed.withColumn("ok", ok)
 
 
-def parse(lines: DataFrame) -> DataFrame:
-    """Every outcome of the pagelinks statements, in one pass: one row per
-    item of a complete statement (``ok`` true for a link tuple) and one row
-    per cut-off statement (``ok`` false, ``tuple`` null, ``truncated``)."""
-    stmts = statements(lines)
-    keep = ["line_id", "file", "line_no", "tuple", "pl_from", "pl_namespace", "pl_title",
-            "pl_from_namespace", "ok"]
-    parsed = items(stmts).select(*keep, F.lit(False).alias("truncated"))
-    cut = (stmts.where(~F.col("complete"))
-           .select("line_id", "file", "line_no", F.lit(None).cast("string").alias("tuple"),
-                   F.lit(None).cast("long").alias("pl_from"), F.lit(None).cast("long").alias("pl_namespace"),
-                   F.lit(None).cast("string").alias("pl_title"),
-                   F.lit(None).cast("long").alias("pl_from_namespace"),
-                   F.lit(False).alias("ok"), F.lit(True).alias("truncated")))
-    return parsed.unionByName(cut)
-
-
 def link_rows(lines: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Link master rows (repeats kept) with wiki and dump from the file name."""
     parsed = parse(lines) if parsed is None else parsed
