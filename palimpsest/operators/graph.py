@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from palimpsest.operators.sizing import checkpointed
 
-# Rank vectors of at most this many nodes (about 16 bytes each) are
-# broadcast to the tasks holding the edges.
-BROADCAST_NODES = 2_000_000
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -78,7 +75,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 2e-6, max_iter: int = 400, check_every: int = 8) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 400, check_every: int = 8) -> DataFrame:
     """(p_id, rank): the PageRank fixed point with uniform teleport, where
     nodes without out-links spread their rank uniformly over all nodes.
 
@@ -86,12 +83,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     P the link matrix (rows of dangling nodes empty), the fixed point of
     y = (1 - d)/N + d P^T y is proportional to the PageRank vector.  So a
     step needs no global sum: one join of the weighted edges with y and one
-    aggregation by target.  y is kept sparse (nodes without in-links hold
-    the teleport value implicitly).  Every ``check_every`` steps y is
-    checkpointed and the largest relative change of the last step is
-    measured; below ``tol`` the loop stops (the remaining error is about
-    d / (1 - d) times that change).  One normalisation at the end makes the
-    ranks sum to 1.
+    aggregation by target.  The edges are hash-partitioned by source once,
+    so a step shuffles only the (map-side combined) contributions; y is kept
+    sparse (nodes without in-links hold the teleport value implicitly).
+    Every ``check_every`` steps y is checkpointed and the largest relative
+    change of the last step is measured; below ``tol`` the loop stops (the
+    remaining relative error is at most about d / (1 - d) times that
+    change, 5.7e-5 for the default).  One normalisation at the end makes
+    the ranks sum to 1.
     """
     n = nodes.count()
     if n == 0:
@@ -99,15 +98,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     teleport = (1.0 - damping) / n
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     weighted = checkpointed(edges.join(out_deg, "src")
-                            .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w")))
-
-    # y never has more rows than there are nodes, a number counted above:
-    # below the bound it is broadcast and the edges are never shuffled.
-    small = n <= BROADCAST_NODES
+                            .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
+                            .repartition("src"))
 
     def step(y):
-        ranks = y.withColumnRenamed("p_id", "src")
-        return (weighted.join(F.broadcast(ranks) if small else ranks, "src", "left")
+        return (weighted.join(y.withColumnRenamed("p_id", "src"), "src", "left")
                 .groupBy(F.col("dst").alias("p_id"))
                 .agg((F.lit(teleport) + F.sum(F.coalesce("y", F.lit(teleport)) * F.col("w"))).alias("y")))
 
@@ -165,12 +160,15 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
 
 
 def best_label(votes: DataFrame, salt: int, key: str = "p_id") -> DataFrame:
-    """(key, label) with the highest ``score`` per key; ties broken by a
-    hash of (label, salt)."""
-    order = Window.partitionBy(key).orderBy(
-        F.col("score").desc(), F.xxhash64("label", F.lit(salt)).asc(), F.col("label").asc())
-    return (votes.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1)
-            .select(key, "label"))
+    """(key, label) with the highest ``score`` per key; ties go to the
+    smallest hash of (label, salt), then the smallest label.
+
+    An aggregate (``max_by`` over an ordered struct), so a node with very
+    many neighbours is combined map-side instead of sorted in one task.
+    """
+    rank = F.struct(F.col("score"), (-F.xxhash64("label", F.lit(salt))).alias("h"),
+                    (-F.col("label")).alias("l"))
+    return votes.groupBy(key).agg(F.max_by("label", rank).alias("label"))
 
 
 def follow_redirects(redirects: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ execution may still turn into a broadcast from run-time sizes).
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +19,11 @@ DEFAULT_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
-    ``df`` is persisted (memory and disk, so a lost executor recomputes it
-    from lineage) and counted once; the join then reuses the stored rows.
+    ``df`` is first checkpointed to the shared folder (so it is computed
+    once, survives a lost executor and holds no executor memory) and its
+    rows are counted; the join then reads the stored rows.
     """
-    stored = df.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = checkpointed(df)
     if stored.count() <= max_rows:
         return F.broadcast(stored)
     return stored

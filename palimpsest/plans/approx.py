@@ -8,12 +8,12 @@ with a tiny shuffle answers for any data size.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.functions.contributors import KEY, contributor_fields
 from palimpsest.operators.revisions import revision_count, revisions, unique_pages
+from palimpsest.operators.sizing import checkpointed
 from palimpsest.sources import tables
 
 WIKI, DUMP = "qywiki", "20260201"
@@ -65,8 +65,8 @@ def approx_heavy_contributors(spark: SparkSession, base_dir: str, wiki: str = WI
     """
     revs = revisions(tables.history(spark, base_dir, wiki, dump), ["c"])
     counts = (revs.select(*contributor_fields("c")).groupBy(*KEY)
-              .agg(F.count(F.lit(1)).alias("n"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .agg(F.count(F.lit(1)).alias("n")))
+    counts = checkpointed(counts)
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return counts.select(*KEY, F.lit(0.0).alias("share")).limit(0)
