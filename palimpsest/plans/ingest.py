@@ -45,14 +45,18 @@ def _parsed_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                        rows_per_file: int = HISTORY_ROWS_PER_FILE) -> DataFrame:
+                        rows_per_file: int = HISTORY_ROWS_PER_FILE, fmt: str = "parquet") -> DataFrame:
     """Parse the raw history dump into the history master and quarantine
-    the fragments that cannot become pages.  Returns the stored master."""
+    the fragments that cannot become pages.  Returns the stored master.
+
+    ``fmt`` is "parquet" (default; nested fields can be pruned on read) or
+    "avro" (the row format of the original pipeline's master files).
+    """
     classified = _xml_fragments(spark, base_dir)
     write_and_read(history_dump.rejects(classified), lake_path(spark, "history_rejects", lake_dir))
     pages = history_dump.page_rows(classified)
-    return write_and_read(pages, lake_path(spark, "page_history", lake_dir),
-                          max_records=rows_per_file)
+    return write_and_read(pages, lake_path(spark, f"page_history_{fmt}", lake_dir),
+                          fmt=fmt, max_records=rows_per_file)
 
 
 def history_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -88,13 +92,15 @@ def redirect_chains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_link_dump(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
-                     links_per_file: int = LINKS_PER_FILE) -> DataFrame:
+                     links_per_file: int = LINKS_PER_FILE, fmt: str = "parquet") -> DataFrame:
     """Parse the raw links dump into the link master (at most
-    ``links_per_file`` rows per file) and write its rejects beside it."""
+    ``links_per_file`` rows per file, in ``fmt``: "parquet" or "avro") and
+    write its rejects beside it."""
     parsed = _parsed_links(spark, base_dir)
     write_and_read(link_dump.link_rejects(None, parsed), lake_path(spark, "link_rejects", lake_dir))
-    stored = write_and_read(link_dump.link_rows(None, parsed), lake_path(spark, "page_links", lake_dir),
-                            max_records=links_per_file)
+    stored = write_and_read(link_dump.link_rows(None, parsed),
+                            lake_path(spark, f"page_links_{fmt}", lake_dir),
+                            fmt=fmt, max_records=links_per_file)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
 
 

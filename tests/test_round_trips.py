@@ -133,3 +133,15 @@ def test_resolved_titles_law_and_partitioned_output(spark, scratch_dir):
     distinct = pq.read_table(os.path.join(data_dir("odd"), "page_links.parquet")).to_pandas()
     key = ["wiki", "dump", "pl_from", "pl_namespace", "pl_title"]
     assert dedup.count() == len(distinct.drop_duplicates(subset=key))
+
+
+def test_avro_masters_hold_the_same_rows(spark, scratch_dir):
+    lake = os.path.join(scratch_dir, "lake")
+    base = data_dir(BASE)
+    for job in (ingest.ingest_history_dump, ingest.ingest_link_dump):
+        as_parquet = job(spark, base, lake_dir=lake)
+        as_avro = job(spark, base, lake_dir=lake, fmt="avro")
+        assert as_avro.exceptAll(as_parquet).count() == 0
+        assert as_parquet.exceptAll(as_avro).count() == 0
+    assert any(f.endswith(".avro") for _, _, files in os.walk(os.path.join(lake, "page_history_avro"))
+               for f in files)
