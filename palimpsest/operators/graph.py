@@ -54,18 +54,25 @@ def bfs(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> Data
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(p_id, component): the smallest p_id of each weakly connected component.
 
-    Min-label propagation: every node starts with its own id and repeatedly
-    takes the smallest label among itself and its neighbours, until no
-    label changes.  The number of steps is the graph's diameter.
+    Min-label propagation with shortcutting: every node starts with its own
+    id; each round it takes the smallest label among itself and its
+    neighbours, and then the label of that label (a label is always a node
+    of the same component, so the jump stays inside it and can only lower
+    the label).  The jump halves chains of labels, so the number of rounds
+    grows with the logarithm of the diameter rather than the diameter.
+    Stops when a round changes nothing.
     """
     both = checkpointed(undirected(edges))
     labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
     while True:
         proposals = (both.join(labels, both["src"] == labels["p_id"])
                      .select(F.col("dst").alias("p_id"), "label"))
-        updated = (labels.unionByName(proposals)
-                   .groupBy("p_id").agg(F.min("label").alias("label")))
-        updated = checkpointed(updated)
+        step = (labels.unionByName(proposals)
+                .groupBy("p_id").agg(F.min("label").alias("label")))
+        jumped = (step.join(step.select(F.col("p_id").alias("label"), F.col("label").alias("via")),
+                            "label", "left")
+                  .select("p_id", F.least("label", F.coalesce("via", "label")).alias("label")))
+        updated = checkpointed(jumped)
         changed = (updated.join(labels.withColumnRenamed("label", "old"), "p_id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = updated
