@@ -170,7 +170,7 @@ def master_file_layout(spark: SparkSession, base_dir: str, wiki: str = WIKI, dum
                         F.max("n").cast("long").alias("max_rows"))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above with default parameters.
+# Plain SQL (DuckDB dialect) for the jobs above with default parameters.
 DUMP_LINK_DIFF_SQL = """
 WITH both_ AS (SELECT p_id FROM page_history WHERE wiki = 'qywiki'
                GROUP BY p_id HAVING count(DISTINCT dump) FILTER (WHERE dump IN ('20260201', '20260301')) = 2),

@@ -148,7 +148,7 @@ pe AS (SELECT DISTINCT lk.pl_from AS src, idx.target_id AS dst FROM lk
        WHERE lk.pl_from IN (SELECT p_id FROM pg) AND lk.pl_from <> idx.target_id)
 """
 
-# Reference SQL (DuckDB dialect): breadth-first search as a recursive query.
+# Plain SQL (DuckDB dialect): breadth-first search as a recursive query.
 K_HOP_NEIGHBOURHOOD_SQL = _EDGES_SQL + """,
 u AS (SELECT src AS a, dst AS b FROM pe UNION SELECT dst AS a, src AS b FROM pe),
 seeds AS (SELECT DISTINCT p_id FROM pg WHERE contains(lower(p_title), lower('jazz'))),

@@ -446,7 +446,7 @@ def active_editors_per_month(spark: SparkSession, base_dir: str, wiki: str = WIK
                  F.countDistinct("ip").alias("anonymous_ips")))
 
 
-# Reference SQL (DuckDB dialect) for the jobs above with default
+# Plain SQL (DuckDB dialect) for the jobs above with default
 # parameters, written directly from the definitions over unnested rows.
 _REVS = """
 WITH p AS (SELECT DISTINCT ON (p_id) * FROM page_history

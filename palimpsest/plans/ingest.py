@@ -50,7 +50,7 @@ def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None
     the fragments that cannot become pages.  Returns the stored master.
 
     ``fmt`` is "parquet" (default; nested fields can be pruned on read) or
-    "avro" (the row format of the original pipeline's master files).
+    "avro" (a row format many existing wiki lakes use).
     """
     classified = _xml_fragments(spark, base_dir)
     write_and_read(history_dump.rejects(classified), lake_path(spark, "history_rejects", lake_dir))
@@ -124,7 +124,7 @@ def dump_to_ranking(spark: SparkSession, base_dir: str, keyword: str = "jazz",
     return counts.orderBy(*rank_order()).limit(k).select(*KEY, "count")
 
 
-# Reference SQL (DuckDB dialect) for the link ingest: bytes decoded one
+# Plain SQL (DuckDB dialect) for the link ingest: bytes decoded one
 # character per byte, statements cut into items, items matched as tuples.
 _LINK_ITEMS = r"""
 WITH h AS (SELECT line_id, file, line_no, octet_length(line) AS n, hex(line) AS hx

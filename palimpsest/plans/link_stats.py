@@ -172,7 +172,7 @@ def links_dedup(spark: SparkSession, base_dir: str, lake_dir: str | None = None)
                                            "pl_from_namespace")
 
 
-# Reference SQL (DuckDB dialect) for the jobs above with default
+# Plain SQL (DuckDB dialect) for the jobs above with default
 # parameters.  The title repair turns each character into its byte and
 # decodes the bytes as UTF-8.
 _RESOLVED = r"""

@@ -26,7 +26,7 @@ def title_search(spark: SparkSession, base_dir: str, query: str = "cinema surrea
             .select("p_id", "p_namespace", "p_title"))
 
 
-# Reference SQL (DuckDB dialect).  strip_accents removes combining marks;
+# Plain SQL (DuckDB dialect).  strip_accents removes combining marks;
 # the titles hold no compatibility characters, so NFKD adds nothing there.
 TITLE_SEARCH_SQL = r"""
 WITH pg AS (SELECT DISTINCT p_id, p_namespace, p_title FROM page_history

@@ -133,7 +133,7 @@ def topic_activity_by_month(spark: SparkSession, base_dir: str, keyword: str = K
                  F.countDistinct("who").alias("contributors")))
 
 
-# Reference SQL (DuckDB dialect) stating the results of the jobs above for
+# Plain SQL (DuckDB dialect) stating the results of the jobs above for
 # their default parameters, straight from the definitions: correlated
 # counts per history row instead of the weighted plan.
 _LITERAL_WEIGHTS_SQL = """

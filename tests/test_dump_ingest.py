@@ -9,6 +9,8 @@ from palimpsest.plans import ingest
 from palimpsest.sources import history_dump, link_dump
 from tests.wiki_builders import write_raw_history, write_raw_links
 
+# The dumps below, deliberately cut-off and malformed parts included, are
+# made up for the test.
 XML_FILE = "testwiki-20200101-stub-meta-history1.xml"
 HEADER = ('<mediawiki xmlns="http://www.mediawiki.org/xml/export-0.10/">\n'
           '  <siteinfo><sitename>Test</sitename></siteinfo>')

@@ -1,5 +1,5 @@
 """History jobs on a hand-built wiki full of edge cases, each compared with
-its reference SQL over the same rows."""
+its SQL statement over the same rows."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from palimpsest.plans import approx, history_stats
 from tests.conftest import assert_same_rows, duck
 from tests.wiki_builders import revision, write_history, write_links, write_user_groups
 
+# Contributors, addresses, hashes and edit summaries are made up for the test.
 X, Y, Z = ("Xavier", 11, None), ("Yvonne Ély", 12, None), ("007", 13, None)
 IP4, IP6, IP6_LOWER = (None, None, "192.0.2.7"), (None, None, "2001:DB8:0:0:0:0:0:1"), (None, None, "2001:db8:0:0:0:0:0:2")
 NOBODY = (None, None, None)
@@ -79,7 +80,7 @@ NAMES = ["contributor_totals", "page_edit_stats", "edits_per_month", "namespace_
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_edge_cases_match_reference_sql(spark, wiki, name):
+def test_edge_cases_match_sql(spark, wiki, name):
     job = getattr(history_stats, name)
     assert_same_rows(job(spark, wiki), duck(wiki), getattr(history_stats, name.upper() + "_SQL"))
 

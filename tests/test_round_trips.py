@@ -1,4 +1,4 @@
-"""Exact round trips and stated laws for jobs without reference SQL."""
+"""Exact round trips and stated laws for jobs that have no SQL statement."""
 
 from __future__ import annotations
 

@@ -8,6 +8,7 @@ import pytest
 from palimpsest.plans import topic
 from tests.wiki_builders import revision, write_history, write_links, write_user_groups
 
+# Pages, titles, contributors and addresses below are made up for the test.
 ANA, BOB, CLEO, DAN, EVE = ("Ana", 1, None), ("Bob", 2, None), ("Cléo", 3, None), ("Dan", 4, None), ("Eve", 5, None)
 IP, NONE = (None, None, "192.0.2.1"), (None, None, None)
 
