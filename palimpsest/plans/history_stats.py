@@ -322,11 +322,15 @@ def co_editor_pairs(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump:
     edited = checkpointed(edited)
     degree = edited.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_pages"))
     freq = edited.groupBy("p_id").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (edited.join(degree.where(F.col("n_pages") >= m), "user_id")
-              .join(freq, "p_id")
-              .withColumn("r", F.row_number().over(
-                  Window.partitionBy("user_id").orderBy("df", "p_id"))))
-    prefix = ranked.where(F.col("r") <= F.col("n_pages") - m + 1).select("user_id", "p_id")
+    ordered = (edited.join(degree.where(F.col("n_pages") >= m), "user_id", "left_semi")
+               .join(freq, "p_id"))
+    # The prefix is everything but a user's last m - 1 pages in that order.
+    # Those are a top-k per user, which Spark limits on each task before the
+    # shuffle, so even an account editing most pages is never sorted whole.
+    last = Window.partitionBy("user_id").orderBy(F.col("df").desc(), F.col("p_id").desc())
+    suffix = (ordered.withColumn("r", F.row_number().over(last))
+              .where(F.col("r") <= m - 1).select("user_id", "p_id"))
+    prefix = ordered.select("user_id", "p_id").join(suffix, ["user_id", "p_id"], "left_anti")
     a, b = prefix.alias("a"), prefix.alias("b")
     candidates = (a.join(b, (F.col("a.p_id") == F.col("b.p_id"))
                          & (F.col("a.user_id") < F.col("b.user_id")))
