@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files of iterations once Spark no longer needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
