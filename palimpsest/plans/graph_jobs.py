@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.titles import contains_keyword
 from palimpsest.operators import graph
-from palimpsest.operators.links import distinct_pages, resolve, resolved_edges
+from palimpsest.operators.links import distinct_pages, resolved_edges
 from palimpsest.operators.revisions import revisions
 from palimpsest.operators.sizing import checkpointed
 from palimpsest.sources import tables

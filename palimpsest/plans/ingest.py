@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palimpsest import schemas
 from palimpsest.functions.contributors import KEY, rank_order
 from palimpsest.operators.graph import follow_redirects
 from palimpsest.operators.sizing import checkpointed, spread
