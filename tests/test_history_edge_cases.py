@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from palimpsest.plans import approx, history_stats
+from palimpsest.plans import approx, growth, history_stats
 from tests.conftest import assert_same_rows, duck
 from tests.wiki_builders import revision, write_history, write_links, write_user_groups
 
@@ -85,6 +85,15 @@ def test_edge_cases_match_sql(spark, wiki, name):
     assert_same_rows(job(spark, wiki), duck(wiki), getattr(history_stats, name.upper() + "_SQL"))
 
 
+def test_content_growth_edge_cases(spark, wiki):
+    assert_same_rows(growth.content_growth(spark, wiki), duck(wiki), growth.CONTENT_GROWTH_SQL)
+    rows = {(r.month, r.p_namespace): (r.pages, r.total_bytes)
+            for r in growth.content_growth(spark, wiki).collect()}
+    # Namespace 0 at the end of May 2024: the war page (100 bytes), the chain
+    # page (sizes 500, -911, 800, null, 100 -> 100) and the empty page (none).
+    assert rows[("2024-05", 0)] == (2, 200)
+
+
 def test_expected_reverts_and_war(spark, wiki):
     reverts = {(r.r_id, r.reverted_to, r.undone) for r in history_stats.revert_detection(spark, wiki).collect()}
     assert reverts == {(103, 101, 1), (106, 104, 1), (107, 102, 4), (109, 107, 1)}
