@@ -55,7 +55,7 @@ def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None
     write_and_read(history_dump.rejects(classified), lake_path(spark, "history_rejects", lake_dir))
     pages = history_dump.page_rows(classified)
     return write_and_read(pages, lake_path(spark, f"page_history_{fmt}", lake_dir),
-                          fmt=fmt, max_records=rows_per_file)
+                          fmt=fmt, max_records=rows_per_file, only_written=True)
 
 
 def history_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def history_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = N
     nor a well-formed page with valid integers, written beside the master."""
     classified = _xml_fragments(spark, base_dir)
     stored = write_and_read(history_dump.rejects(classified),
-                            lake_path(spark, "history_rejects", lake_dir))
+                            lake_path(spark, "history_rejects", lake_dir), only_written=True)
     return stored.select("chunk_id", "file", "seq", "reason")
 
 
@@ -99,14 +99,14 @@ def ingest_link_dump(spark: SparkSession, base_dir: str, lake_dir: str | None =
     write_and_read(link_dump.link_rejects(None, parsed), lake_path(spark, "link_rejects", lake_dir))
     stored = write_and_read(link_dump.link_rows(None, parsed),
                             lake_path(spark, f"page_links_{fmt}", lake_dir),
-                            fmt=fmt, max_records=links_per_file)
+                            fmt=fmt, max_records=links_per_file, only_written=True)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
 
 
 def link_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Cut-off pagelinks statements and malformed tuples of the links dump."""
     stored = write_and_read(link_dump.link_rejects(None, _parsed_links(spark, base_dir)),
-                            lake_path(spark, "link_rejects", lake_dir))
+                            lake_path(spark, "link_rejects", lake_dir), only_written=True)
     return stored.select("line_id", "file", "line_no", "tuple", "reason")
 
 

@@ -9,6 +9,7 @@ rewrites its partitions, so every row ends up written exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from palimpsest.session import work_dir
 
@@ -49,11 +50,27 @@ def read_partitioned(spark: SparkSession, path: str, schema=None, fmt: str = "pa
 
 
 def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
-                   partition_cols=("wiki", "dump"), max_records: int | None = None) -> DataFrame:
+                   partition_cols=("wiki", "dump"), max_records: int | None = None,
+                   only_written: bool = False) -> DataFrame:
     """Write ``df`` partitioned and return the stored table.
 
     It is read back with the written schema, so partition columns keep
-    their types (a dump such as ``20260201`` stays a string).
+    their types (a dump such as ``20260201`` stays a string).  With
+    ``only_written`` just the partitions ``df`` wrote are returned, not the
+    other wikis and dumps of the table (their values are a handful of rows).
     """
     write_partitioned(df, path, fmt, partition_cols, max_records)
-    return df.sparkSession.read.schema(df.schema).format(FORMATS[fmt]).load(path)
+    stored = df.sparkSession.read.schema(df.schema).format(FORMATS[fmt]).load(path)
+    if not only_written:
+        return stored
+    cols = list(partition_cols)
+    written = [tuple(r) for r in df.select(*cols).distinct().collect()]
+    if not written:
+        return stored.limit(0)
+    keep = F.lit(False)
+    for values in written:
+        match = F.lit(True)
+        for c, v in zip(cols, values):
+            match = match & (F.col(c).eqNullSafe(F.lit(v)))
+        keep = keep | match
+    return stored.where(keep)
