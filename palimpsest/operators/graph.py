@@ -12,6 +12,7 @@ Nodes are ``p_id`` values; edges are (src, dst) pairs.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,9 +91,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     P the link matrix (rows of dangling nodes empty), the fixed point of
     y = (1 - d)/N + d P^T y is proportional to the PageRank vector.  So a
     step needs no global sum: one join of the weighted edges with y and one
-    aggregation by target.  The edges are hash-partitioned by source once,
-    so a step shuffles only the (map-side combined) contributions; y is kept
-    sparse (nodes without in-links hold the teleport value implicitly).
+    aggregation by target.  The edges are hash-partitioned by source once
+    and kept (memory and disk); each step's aggregation leaves y
+    hash-partitioned by node the same way, so the join (a shuffled hash
+    join building on y) moves no edge and a step shuffles only the map-side
+    combined contributions.  y is kept sparse (nodes without in-links hold
+    the teleport value implicitly).
     Every ``check_every`` steps y is checkpointed and the largest relative
     change of the last step is measured; below ``tol`` the loop stops (the
     remaining relative error is at most about d / (1 - d) times that
@@ -104,12 +108,16 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         return nodes.select("p_id", F.lit(0.0).alias("rank"))
     teleport = (1.0 - damping) / n
     out_deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    weighted = checkpointed(edges.join(out_deg, "src")
-                            .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
-                            .repartition("src"))
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    weighted = (edges.join(out_deg, "src")
+                .select("src", "dst", (F.lit(damping) / F.col("out")).alias("w"))
+                .repartition(parts, "src")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    weighted.count()
 
     def step(y):
-        return (weighted.join(y.withColumnRenamed("p_id", "src"), "src", "left")
+        ranks = y.withColumnRenamed("p_id", "src").hint("shuffle_hash")
+        return (weighted.join(ranks, "src", "left")
                 .groupBy(F.col("dst").alias("p_id"))
                 .agg((F.lit(teleport) + F.sum(F.coalesce("y", F.lit(teleport)) * F.col("w"))).alias("y")))
 
@@ -130,6 +138,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     full = (nodes.select("p_id").join(y, "p_id", "left")
             .select("p_id", F.coalesce("y", F.lit(teleport)).alias("y")))
     full = checkpointed(full)
+    weighted.unpersist()
     total = full.agg(F.sum("y")).first()[0]
     return full.select("p_id", (F.col("y") / F.lit(total)).alias("rank"))
 
