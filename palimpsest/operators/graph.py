@@ -20,6 +20,21 @@ from palimpsest.operators.sizing import checkpointed
 
 
 
+def partitioned_edges(edges: DataFrame, key: str = "src") -> DataFrame:
+    """``edges`` hash-partitioned by ``key`` once and kept (memory and disk).
+
+    Iterations join the edges with per-node state on ``key``; the state
+    comes out of an aggregation by node with the same partitioning, so with
+    a shuffled hash join building on the state the edges never move again.
+    A lost executor recomputes its partitions from the (short) lineage.
+    Callers release the table with ``unpersist`` when done.
+    """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.repartition(parts, key).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
 def undirected(edges: DataFrame) -> DataFrame:
     """(src, dst) in both directions, without duplicates."""
     return (edges.select("src", "dst")
@@ -37,10 +52,12 @@ def bfs(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> Data
     visited = seeds.select("p_id").distinct().withColumn("hops", F.lit(0))
     visited = checkpointed(visited)
     frontier = visited
+    kept = partitioned_edges(edges)
     step = 0
     while max_hops is None or step < max_hops:
         step += 1
-        reached = (frontier.join(edges, frontier["p_id"] == edges["src"])
+        front = frontier.select(F.col("p_id").alias("src")).hint("shuffle_hash")
+        reached = (kept.join(front, "src")
                    .select(F.col("dst").alias("p_id")).distinct()
                    .join(visited, "p_id", "left_anti")
                    .withColumn("hops", F.lit(step)))
@@ -49,6 +66,7 @@ def bfs(seeds: DataFrame, edges: DataFrame, max_hops: int | None = None) -> Data
             break
         visited = checkpointed(visited.unionByName(reached))
         frontier = reached
+    kept.unpersist()
     return visited.select("p_id", F.col("hops").cast("int"))
 
 
@@ -63,10 +81,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     grows with the logarithm of the diameter rather than the diameter.
     Stops when a round changes nothing.
     """
-    both = checkpointed(undirected(edges))
+    both = partitioned_edges(undirected(edges))
     labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
     while True:
-        proposals = (both.join(labels, both["src"] == labels["p_id"])
+        current = labels.select(F.col("p_id").alias("src"), "label").hint("shuffle_hash")
+        proposals = (both.join(current, "src")
                      .select(F.col("dst").alias("p_id"), "label"))
         step = (labels.unionByName(proposals)
                 .groupBy("p_id").agg(F.min("label").alias("label")))
@@ -79,6 +98,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
         if changed == 0:
             break
+    both.unpersist()
     return labels.select("p_id", F.col("label").alias("component"))
 
 
@@ -156,11 +176,12 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
     """
     w = F.col(weight_col) if weight_col else F.lit(1.0)
     one_way = edges.select("src", "dst", w.alias("w"))
-    both = checkpointed(one_way.unionByName(
+    both = partitioned_edges(one_way.unionByName(
         one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
     labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
     for step in range(rounds):
-        votes = (both.join(labels, both["src"] == labels["p_id"])
+        current = labels.select(F.col("p_id").alias("src"), "label").hint("shuffle_hash")
+        votes = (both.join(current, "src")
                  .select(F.col("dst").alias("p_id"), "label", "w")
                  .unionByName(labels.select("p_id", "label", F.lit(1.0).alias("w")))
                  .groupBy("p_id", "label").agg(F.sum("w").alias("score")))
@@ -172,6 +193,7 @@ def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
         labels = updated.select("p_id", "label")
         if changed == 0:
             break
+    both.unpersist()
     return labels
 
 
