@@ -124,14 +124,18 @@ def dump_to_ranking(spark: SparkSession, base_dir: str, keyword: str = "jazz",
 
 
 # Plain SQL (DuckDB dialect) for the link ingest: bytes decoded one
-# character per byte, statements cut into items, items matched as tuples.
+# character per byte (each byte from 0x80 up rewritten as the UTF-8 form of
+# the Latin-1 character it stands for), statements cut into items, items
+# matched as tuples.
 _LINK_ITEMS = r"""
-WITH h AS (SELECT line_id, file, line_no, octet_length(line) AS n, hex(line) AS hx
+WITH h AS (SELECT line_id, file, line_no,
+                  regexp_replace(hex(line), '(..)', ' \1', 'g') AS hx
            FROM links_sql WHERE file LIKE '%.sql'),
 l AS (SELECT line_id, file, line_no,
-             coalesce(list_aggregate(list_transform(range(0, n),
-                 lambda i: chr(('0x' || substr(hx, 2 * i + 1, 2))::INTEGER)), 'string_agg', ''), '')
-             AS text
+             decode(unhex(replace(
+               regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace(hx,
+                 ' C(.)', ' C38\1', 'g'), ' D(.)', ' C39\1', 'g'), ' E(.)', ' C3A\1', 'g'),
+                 ' F(.)', ' C3B\1', 'g'), ' ([89AB].)', ' C2\1', 'g'), ' ', ''))) AS text
       FROM h),
 s AS (SELECT *, regexp_extract(file, '^([^-/]+)-(\d{8})-', 1) AS wiki,
              regexp_extract(file, '^([^-/]+)-(\d{8})-', 2) AS dump
