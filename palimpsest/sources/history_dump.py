@@ -5,7 +5,7 @@ and one ``<page>`` element per page.  It is processed as a table of
 fragments -- the header, one page element per row, and the footer -- so the
 work splits across tasks by rows instead of one task parsing a whole file.
 :func:`read_fragments` builds that table from raw files with a text scan
-split on ``</page>``.
+split on ``<page>``.
 
 Each page fragment is parsed with Spark's ``from_xml`` against a declared
 schema in which integers are read as strings; they are checked and cast
@@ -52,21 +52,28 @@ XML_OPTIONS = {
 
 
 def read_fragments(spark: SparkSession, path: str) -> DataFrame:
-    """Fragments (file, xml) of the ``.xml`` dump files under ``path``.
-
-    The text source splits records on ``</page>``, so a large file is read
-    by many tasks.  Each record is cut at its ``<page>`` and the end tag is
-    restored.  Page elements must not carry attributes and ``</page>`` must
-    not occur in CDATA or comments (escaped text is safe).
+    """Fragments (chunk_id, file, seq, xml) of the ``.xml`` dump files
+    under ``path``; files read this way carry no fragment positions, so
+    chunk_id and seq are null.
+
+    The text source splits records on ``<page>``, so a large file is read
+    by many tasks.  Each record holds one page body with its own end tag;
+    the start tag is restored and anything after the end tag (the
+    ``</mediawiki>`` footer) is cut.  A page cut off before its end tag --
+    a truncated file -- keeps no end tag and is rejected as malformed
+    instead of passing as a shorter page.  Page elements must not carry
+    attributes; escaped text is safe.
     """
-    raw = (spark.read.option("pathGlobFilter", "*.xml").option("lineSep", "</page>")
+    raw = (spark.read.option("pathGlobFilter", "*.xml").option("lineSep", "<page>")
            .text(path)
            .select(F.col("_metadata.file_name").alias("file"), "value"))
-    at = F.instr("value", "<page>")
-    pages = (raw.where(at > 0)
-             .select("file", F.concat(F.substring(F.col("value"), at, 1 << 30),
-                                      F.lit("</page>")).alias("xml")))
-    return pages
+    body = F.col("value")
+    ends = F.instr(body, "</page>")
+    page = F.concat(F.lit("<page>"),
+                    F.when(ends > 0, F.substring(body, 1, ends + len("</page>") - 1)).otherwise(body))
+    return (raw.where(~body.contains("<mediawiki"))
+            .select(F.lit(None).cast("long").alias("chunk_id"), "file",
+                    F.lit(None).cast("long").alias("seq"), page.alias("xml")))
 
 
 def _is_int(c: Column) -> Column:

@@ -149,13 +149,23 @@ def test_raw_file_readers_split_large_files(spark, scratch_dir):
     try:
         fragments = history_dump.read_fragments(spark, xml_dir)
         assert fragments.rdd.getNumPartitions() > 1
-        classified = history_dump.classify(fragments.withColumn("chunk_id", fragments["file"])
-                                           .withColumn("seq", fragments["file"]))
+        classified = history_dump.classify(fragments)
         ids = sorted(r.p_id for r in history_dump.page_rows(classified).collect())
         assert ids == list(range(1, 3001))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
+    # A file cut off after a complete revision, inside its last page: that
+    # page is rejected, the pages before it are kept.
+    cut_dir = os.path.join(scratch_dir, "cut")
+    os.makedirs(cut_dir)
+    cut_at = PAGE_1.index("</revision>") + len("</revision>")
+    with open(os.path.join(cut_dir, XML_FILE), "w", encoding="utf-8") as f:
+        f.write(HEADER + "\n" + PAGE_2 + "\n" + PAGE_1[:cut_at])
+    classified = history_dump.classify(history_dump.read_fragments(spark, cut_dir))
+    assert [r.p_id for r in history_dump.page_rows(classified).collect()] == [2]
+    assert [r.reason for r in classified.where("reason IS NOT NULL").collect()] == ["malformed"]
+
     sql_dir = os.path.join(scratch_dir, "sql")
     os.makedirs(sql_dir)
     with open(os.path.join(sql_dir, SQL_FILE), "wb") as f:
