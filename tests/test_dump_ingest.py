@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from palimpsest.functions.titles import repaired_link_title
 from palimpsest.plans import ingest
 from palimpsest.sources import history_dump, link_dump
+from tests.conftest import data_dir
 from tests.wiki_builders import write_raw_history, write_raw_links
 
 # The dumps below, deliberately cut-off and malformed parts included, are
@@ -172,3 +175,34 @@ def test_raw_file_readers_split_large_files(spark, scratch_dir):
         f.write("\n".join(SQL_LINES).encode("utf-8") + b"\n")
     links = link_dump.link_rows(link_dump.read_lines(spark, sql_dir))
     assert links.count() == 7
+
+
+def _follow(redirects):
+    """Brute-force chain following over {(wiki, dump, p_id): target_id}."""
+    out = {}
+    for key, target in redirects.items():
+        wiki, dump, pid = key
+        seen, hops, cur = {pid}, 0, target
+        while True:
+            hops += 1
+            if cur is None:
+                out[key] = (None, None, "broken")
+                break
+            if (wiki, dump, cur) not in redirects:
+                out[key] = (cur, hops, "ok")
+                break
+            if cur in seen:
+                out[key] = (None, None, "loop")
+                break
+            seen.add(cur)
+            cur = redirects[(wiki, dump, cur)]
+    return out
+
+
+@pytest.mark.parametrize("tables_name", ["sf0.01", "odd"])
+def test_redirect_chains_match_brute_force(spark, tables_name):
+    base = data_dir(tables_name)
+    redirects = {(r.wiki, r.dump, r.p_id): r.target_id for r in ingest.xml_redirects(spark, base).collect()}
+    got = {(r.wiki, r.dump, r.p_id): (r.final_id, r.hops, r.status)
+           for r in ingest.redirect_chains(spark, base).collect()}
+    assert got == _follow(redirects)
