@@ -121,9 +121,12 @@ def _revision(r) -> Column:
         _text(c["username"]).alias("r_username"),
         c["id"].try_cast("long").alias("r_contributor_id"),
         _text(c["ip"]).alias("r_contributor_ip"))
-    text = F.when(t.isNull(), F.lit(None).cast(schemas.TEXT)).otherwise(F.struct(
-        F.coalesce(t["_id"].try_cast("long"), F.lit(SENTINEL).cast("long")).alias("r_text_id"),
-        F.coalesce(t["_bytes"].try_cast("long"), F.lit(SENTINEL).cast("long")).alias("r_text_bytes")))
+    # Without a text element both fields are null; with one, a missing
+    # attribute is the sentinel.
+    sentinel = F.lit(SENTINEL).cast("long")
+    text = F.struct(
+        F.when(t.isNotNull(), F.coalesce(t["_id"].try_cast("long"), sentinel)).alias("r_text_id"),
+        F.when(t.isNotNull(), F.coalesce(t["_bytes"].try_cast("long"), sentinel)).alias("r_text_bytes"))
     return F.struct(
         r["id"].try_cast("long").alias("r_id"),
         F.when(parent == "", F.lit(SENTINEL).cast("long"))
@@ -134,8 +137,7 @@ def _revision(r) -> Column:
         _text(r["comment"]).alias("r_comment"),
         _text(r["model"]).alias("r_model"),
         _text(r["format"]).alias("r_format"),
-        F.coalesce(text, F.struct(F.lit(None).cast("long").alias("r_text_id"),
-                                  F.lit(None).cast("long").alias("r_text_bytes"))).alias("r_text"),
+        text.alias("r_text"),
         _text(r["sha1"]).alias("r_sha1"))
 
 
