@@ -28,10 +28,10 @@ def stream_link_ingest(spark: SparkSession, base_dir: str, files_per_trigger: in
              .parquet(tables.stream_path(base_dir, tables.RAW_LINKS))
              .where(F.col("file").endswith(".sql")))
     links_out, rejects_out = folder + "/page_links", folder + "/link_rejects"
-    run_to_end(link_dump.link_rows(lines).writeStream.format("parquet")
+    run_to_end(spark, link_dump.link_rows(lines).writeStream.format("parquet")
                .option("path", links_out).partitionBy("wiki", "dump"),
                folder + "/checkpoint_links")
-    run_to_end(link_dump.link_rejects(lines).writeStream.format("parquet")
+    run_to_end(spark, link_dump.link_rejects(lines).writeStream.format("parquet")
                .option("path", rejects_out).partitionBy("wiki", "dump"),
                folder + "/checkpoint_rejects")
     stored = read_or_empty(spark, links_out, schemas.LINK_MASTER)
