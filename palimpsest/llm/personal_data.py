@@ -119,7 +119,7 @@ def features(kind: int, span: str, before: str, after: str) -> list[float]:
             *(float(bool(h.search(before))) for h in _HINTS)]
 
 
-_EXAMPLE = pa.struct({"label": pa.float64(), "kind": pa.int32(), "features": pa.list_(pa.float64())})
+_EXAMPLE = pa.struct({"at": pa.int32(), "label": pa.float64(), "kind": pa.int32(), "features": pa.list_(pa.float64())})
 _FOUND = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
 _PROPOSED = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32(), "features": pa.list_(pa.float64())})
 
@@ -134,7 +134,8 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[dict]]:
     for start, kind, end in strict:
         bare = {EMAIL: lambda s: s.replace("@", " [at] "), PHONE: lambda s: s[1:],
                 CARD: lambda s: re.sub("[ -]", ".", s), IP: lambda s: s}[kind](text[start:end])
-        examples += [{"label": 1.0, "kind": kind, "features": describe(kind, start, end, s)} for s in (text[start:end], bare)]
+        examples += [{"at": start, "label": 1.0, "kind": kind, "features": describe(kind, start, end, s)}
+                     for s in (text[start:end], bare)]
     proposed, at = [], 0
     for start, kind, end in sorted(loose_spans(text)):
         while at < len(strict) and strict[at][2] <= start and (at + 1 == len(strict) or strict[at + 1][0] <= start):
@@ -145,9 +146,9 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[dict]]:
             proposed.append({"start": start, "kind": kind, "end": end, "features": known})
             valid = kind == PHONE and 10 <= known[5] <= 15 and known[6] >= 3
             if kind != EMAIL and not valid:
-                examples.append({"label": 0.0, "kind": kind, "features": known})
+                examples.append({"at": start, "label": 0.0, "kind": kind, "features": known})
         elif not any(k == kind and s < end and start < e for s, k, e in near):
-            examples.append({"label": 0.0, "kind": kind, "features": known})
+            examples.append({"at": start, "label": 0.0, "kind": kind, "features": known})
     return [dict(zip(("start", "kind", "end"), s)) for s in strict], proposed, examples
 
 
@@ -167,12 +168,13 @@ def _score(model, rows: DataFrame) -> DataFrame:
 
 
 def fit(examples: DataFrame, min_precision: float = 0.99, seed: int = 3):
-    """(model, cutoffs by kind) from rows of (label, kind, features).
+    """(model, cutoffs by kind) from rows of (label, kind, features)
+    and columns that tell them apart.
 
-    A fifth of the examples sets the cutoffs.  (None, {}) where the examples
+    A fifth of the examples, drawn by hash, sets the cutoffs.  (None, {}) where the examples
     have only one label.
     """
-    drawn = checkpointed(examples.withColumn("draw", F.xxhash64(F.lit(seed), "features"))
+    drawn = checkpointed(examples.withColumn("draw", F.xxhash64(F.lit(seed), *examples.columns))
                          .orderBy("draw", "label").limit(MAX_EXAMPLES))
     held = F.pmod("draw", F.lit(5)) == 0
     if drawn.where(~held).select("label").distinct().count() < 2:
@@ -198,9 +200,9 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     scans = stored(docs.mapInArrow(_scan, f"""doc_id {kind}, strict {span},
         proposed array<struct<start:int,kind:int,end:int,features:array<double>>>,
-        examples array<struct<label:double,kind:int,features:array<double>>>""")
+        examples array<struct<at:int,label:double,kind:int,features:array<double>>>""")
         .withColumn("row", F.monotonically_increasing_id()), "personal_data")
-    model, cutoffs = fit(scans.select(F.inline("examples")))
+    model, cutoffs = fit(scans.select("doc_id", F.inline("examples")))
     if not cutoffs:
         return scans.select("doc_id", "strict", F.col("strict").alias("spans"))
     enough = F.lit(False)

@@ -117,9 +117,10 @@ def read_records(stream):
 def joined(parts: list[dict]) -> dict:
     """The page of one record from its segments in order; ValueError if they don't fit."""
     first, last, block = parts[0], parts[-1], b"".join(p["block"] for p in parts)
-    if [p["segment"] for p in parts] != list(range(1, len(parts) + 1)):
-        raise ValueError(f"segments are missing: {[p['segment'] for p in parts]}")
-    if (last["total"] or len(parts) > 1) and last["total"] != len(block):
+    numbers = [p["segment"] for p in parts]  # 0 for a record that isn't segmented
+    if numbers not in ([0], list(range(1, len(parts) + 1))):
+        raise ValueError(f"segments are missing: {numbers}")
+    if numbers != [0] and last["total"] != len(block):
         raise ValueError(f"total length is {len(block)}, not {last['total']}")
     head, _, body = block.partition(b"\r\n\r\n")
     page = {k: first[k] for k in ("page_id", "record_type", "refers_to")}
@@ -187,7 +188,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     for f, block in read_records(stream):
                         rows.append({
                             "origin": f.get("warc-segment-origin-id", f["warc-record-id"]),
-                            "segment": int(f.get("warc-segment-number", 1)),
+                            "segment": int(f.get("warc-segment-number", 0)),
                             "total": number(f.get("warc-segment-total-length")),
                             "record_type": f["warc-type"], "page_id": number(f.get("page-id")),
                             "refers_to": number(f.get("refers-to-page")),
