@@ -91,7 +91,7 @@ def _merge(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def linked(values: np.ndarray, prefix: int, width: int, max_bits: int, home: int,
-           chunk: int = 1 << 18) -> np.ndarray:
+           chunk: int = 1 << 15) -> np.ndarray:
     """Root of every fingerprint in ``values`` (sorted, distinct, uint64).
 
     ``prefix`` bits were used to part the tries; the subtrie of prefix
