@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
+from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,14 @@ from palimpsest.llm.wavelet import WaveletMatrix, encode
 from palimpsest.operators.sizing import checkpointed
 
 SHARD_TOKENS = 1 << 22
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 1_000_000
+_MARKS = string.punctuation.encode()
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> WordEncoder:
+    """The encoder of this process; later tasks in it go on with its words."""
+    return WordEncoder(path)
 
 
 class WordEncoder:
@@ -24,9 +34,9 @@ class WordEncoder:
 
     For a tokenizer that drops white space before it splits (as the files
     with word ends do), the ids of a text are those of its words in turn.  Each
-    word is encoded once and kept, as words repeat far more than texts do.
-    An ASCII word in lower case with a full stop or comma at its end is put
-    together from the ids of both parts.
+    word is encoded once and kept, as words repeat far more than texts do.  The
+    tokenizer also parts letters from the marks behind them, so both are encoded
+    apart.
     """
 
     def __init__(self, path: str):
@@ -45,30 +55,43 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) + len(words) > _CACHED_WORDS:
             self.known.clear()
-        plain: dict[bytes, list] = {}  # letters only, A-Z lower-cased: one run of tokens each
+        plain, cores, tails = [], [], []  # words of letters only, but for marks at the end
         for word in words:
-            tail = word[-1:] if word[-1:] in (b".", b",") else b""
-            core = word[:-1] if tail else word
-            if core.isalpha():  # ASCII letters
-                plain.setdefault(core.lower(), []).append((word, tail))
-            elif not word.isascii() and (core := core.decode("utf-8", "replace")).isalpha():
-                plain.setdefault(core.encode(), []).append((word, tail))
-            else:
+            core = word.rstrip(_MARKS)
+            if core.isalpha():  # ASCII letters, which the tokenizer lower-cases
+                core = core.lower()
+            elif core.isascii() or not core.decode("utf-8", "replace").isalpha():
                 self.known[word] = self._whole(word.decode("utf-8", "replace")).tobytes()
-        tails = {b"": b"", b".": self._whole(".").tobytes(), b",": self._whole(",").tobytes()}
-        cores = list(plain)
-        for at in range(0, len(cores), 500):
-            part = cores[at:at + 500]
+                continue
+            plain.append(word)
+            cores.append(core)
+            tails.append(word[len(core):])
+        runs = {b"": b""} | {t: self._whole(t.decode()).tobytes() for t in set(tails) if t}
+        for word, core, tail in zip(plain, self._letters(cores), tails):
+            self.known[word] = core + runs[tail]
+
+    def _letters(self, cores: list[bytes]):
+        """Ids of words of letters.
+
+        The tokenizer's model takes ASCII words as they are.  Others are
+        encoded as one text, which is cut behind the tokens that end a word.
+        """
+        known, rest, split = {}, [], self.tokenizer.model.tokenize
+        for core in set(cores):
+            if core.isascii():
+                known[core] = array("I", [t.id for t in split(core.decode())]).tobytes()
+            else:
+                rest.append(core)
+        for at in range(0, len(rest), 500):
+            part = rest[at:at + 500]
             ids = self._whole(b" ".join(part).decode())
-            cuts = np.flatnonzero(self.ends[ids]) + 1
+            cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(cuts) == len(part):
                 data = ids.tobytes()
-                runs = [data[4 * a:4 * b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+                known.update((core, data[a:b]) for core, a, b in zip(part, [0, *cuts], cuts))
             else:  # some word isn't one run of letters to the tokenizer
-                runs = [self._whole(core.decode()).tobytes() for core in part]
-            for core, run in zip(part, runs):
-                for word, tail in plain[core]:
-                    self.known[word] = run + tails[tail]
+                known.update((core, self._whole(core.decode()).tobytes()) for core in part)
+        return map(known.__getitem__, cores)
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -92,7 +115,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text
     folder, end = new_folder(docs.sparkSession, "tokens"), end_id.to_bytes(4, "little")
 
     def write(batches):
-        encoder, first = WordEncoder(tokenizer), TaskContext.get().partitionId() << 32
+        encode_texts, first = encoder(tokenizer), TaskContext.get().partitionId() << 32
         names, held, size, number = [], [], 0, 0
 
         def shard():
@@ -104,7 +127,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                for name, ids in zip(part.column(0).to_pylist(), encoder(part.column(1).to_pylist())):
+                for name, ids in zip(part.column(0).to_pylist(), encode_texts(part.column(1).to_pylist())):
                     names.append(name)
                     held.append(ids + end)
                     size += len(held[-1]) // 4

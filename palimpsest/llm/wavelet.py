@@ -10,7 +10,6 @@ decoded plane by plane.
 
 from __future__ import annotations
 
-import io
 import json
 
 import numpy as np
@@ -34,13 +33,20 @@ def encode(ids: np.ndarray, lengths: np.ndarray, names: list[int | None]) -> lis
     level = rank[ids].astype(np.uint16 if width <= 16 else np.uint32)
     parts, planes = [], []
     for bit in range(width - 1, -1, -1):
-        ones = ((level >> bit) & 1).astype(bool)
-        packed = np.packbits(ones)
-        sums = np.add.reduceat(ones, np.arange(0, len(ones), _BLOCK), dtype=np.int64)
-        blocks = [_zip(packed[i:i + _BLOCK // 8]) for i in range(0, len(packed), _BLOCK // 8)]
-        planes.append({"ones": np.cumsum(np.r_[0, sums]).tolist(), "bytes": [len(b) for b in blocks]})
+        below, up, blocks, ones = np.empty_like(level), [], [], [0]
+        at = 0
+        for start in range(0, len(level), _BLOCK):  # a block fits the processor's cache
+            here = level[start:start + _BLOCK]
+            one = (here & level.dtype.type(1 << bit)).astype(bool)
+            up.append(here.take(np.flatnonzero(one)))  # faster than here[one]
+            below[at:at + len(here) - len(up[-1])] = here.take(np.flatnonzero(~one))
+            at += len(here) - len(up[-1])
+            blocks.append(_zip(np.packbits(one)))
+            ones.append(ones[-1] + len(up[-1]))
+        below[at:] = np.concatenate(up)
+        planes.append({"ones": ones, "bytes": [len(b) for b in blocks]})
         parts += blocks
-        level = np.concatenate([level[~ones], level[ones]])
+        level = below
     known = np.array([n is not None for n in names], np.uint8)
     tables = [_zip(symbols.astype("<u4")), _zip(np.asarray(lengths, "<i8")),
               _zip(np.array([n or 0 for n in names], "<i8")), _zip(known)]
@@ -134,11 +140,14 @@ class WaveletMatrix:
         codes = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, p in enumerate(reversed(self.planes)):
             self.file.seek(p["at"][0])
-            data = io.BytesIO(self.file.read(p["at"][-1] - p["at"][0]))
-            packed = b"".join(zstandard.decompress(data.read(b)) for b in p["bytes"])
-            ones = np.unpackbits(np.frombuffer(packed, np.uint8), count=self.n).view(bool)
-            above = np.empty_like(codes)
-            above[~ones] = codes[:p["zeros"]]
-            above[ones] = codes[p["zeros"]:] | codes.dtype.type(1 << bit)
+            above, start = np.empty_like(codes), 0
+            for size, before, after in zip(p["bytes"], p["ones"], p["ones"][1:]):
+                here = above[start:start + _BLOCK]
+                one = np.unpackbits(np.frombuffer(zstandard.decompress(self.file.read(size)), np.uint8),
+                                    count=len(here)).view(bool)
+                low = start - before
+                here[np.flatnonzero(~one)] = codes[low:low + len(here) - (after - before)]
+                here[np.flatnonzero(one)] = codes[p["zeros"] + before:p["zeros"] + after] | codes.dtype.type(1 << bit)
+                start += _BLOCK
             codes = above
         return self.symbols[codes] if self.n else np.zeros(0, "<u4")
