@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from palimpsest.llm.storage import new_folder, open_file, write_new
-from palimpsest.operators.sizing import checkpointed
+from palimpsest.operators.sizing import broadcast_if_small, checkpointed
 
 FILE_BYTES = 32 << 20
 SEGMENT_BYTES = 8 << 10
@@ -148,7 +148,7 @@ def write_archives(pages: DataFrame, min_bytes: int = 0, segment_bytes: int = SE
     pages = pages.withColumn("sha1", F.unhex(F.sha1("payload")))
     equal = (pages.where(F.octet_length("payload") >= min_bytes).groupBy("sha1")
              .agg(F.max("page_id").alias("keeper"), F.count("*").alias("n")).where("n > 1").select("sha1", "keeper"))
-    rows = pages.join(equal, "sha1", "left").select(
+    rows = pages.join(broadcast_if_small(equal), "sha1", "left").select(
         "page_id", "url", "payload", "sha1",
         F.when(F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("page_id")), F.col("keeper")).alias("refers_to"))
 
