@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palimpsest.llm.storage import stored
-from palimpsest.operators.sizing import broadcast_if_small
+from palimpsest.operators.sizing import broadcast_if_small, checkpointed
 
 SPACE = r"[\x20\x09-\x0D]"
 # Cutoffs of each signal, from the mildest to the strictest: a document
@@ -128,18 +128,18 @@ def certified_cutoffs(labelled: DataFrame, stratum: str = "lang", max_false: flo
     tried = [F.struct(F.lit(name).alias("signal"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"),
                       (F.col(name) > c).alias("hit"))
              for name, cuts in CUTOFFS.items() for i, c in enumerate(cuts)]
-    counts = (rows.select(F.col(stratum).alias("stratum"), "good", F.inline(F.array(*tried)))
+    counts = checkpointed(rows.select(F.col(stratum).alias("stratum"), "good", F.inline(F.array(*tried)))
               .groupBy("stratum", "signal", "step", "cutoff")
               .agg(F.count_if("good").alias("n"), F.count_if(F.col("good") & F.col("hit")).alias("k"),
                    F.count_if(~F.col("good")).alias("bad"),
                    F.count_if(~F.col("good") & F.col("hit")).alias("caught")))
-    strata = F.broadcast(counts.agg(F.count_distinct(F.struct("stratum")).alias("strata")))
+    strata = max(1, counts.select("stratum").distinct().count())
     share = max_false / len(CUTOFFS)
     passes = (F.col("k") <= F.col("n") * share) & (
-        binomial_tail(F.col("k"), F.col("n"), share) <= error / (len(CUTOFFS) * F.col("strata")))
+        binomial_tail(F.col("k"), F.col("n"), share) <= error / (len(CUTOFFS) * strata))
     order = Window.partitionBy("stratum", "signal").orderBy("step")
     gain = F.col("caught") / F.greatest("bad", F.lit(1)) - F.col("k") / F.greatest("n", F.lit(1))
-    return (counts.join(strata).withColumn("ok", F.min(passes).over(order))
+    return (counts.withColumn("ok", F.min(passes).over(order))
             .where("ok").withColumn("gain", gain).where("gain > 0")
             .groupBy("stratum").pivot("signal", list(CUTOFFS))
             .agg(F.max(F.struct("gain", -F.col("step"), "cutoff"))["cutoff"])

@@ -48,6 +48,7 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
+        self.letters: dict[bytes, bytes] = {}  # the same word in lower case, without marks
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -55,6 +56,8 @@ class WordEncoder:
     def _learn(self, words: set[bytes]) -> None:
         if len(self.known) + len(words) > _CACHED_WORDS:
             self.known.clear()
+        if len(self.letters) + len(words) > _CACHED_WORDS:
+            self.letters.clear()
         plain, cores, tails = [], [], []  # words of letters only, but for marks at the end
         for word in words:
             core = word.rstrip(_MARKS)
@@ -76,8 +79,8 @@ class WordEncoder:
         The tokenizer's model takes ASCII words as they are.  Others are
         encoded as one text, which is cut behind the tokens that end a word.
         """
-        known, rest, split = {}, [], self.tokenizer.model.tokenize
-        for core in set(cores):
+        known, rest, split = self.letters, [], self.tokenizer.model.tokenize
+        for core in set(cores) - known.keys():
             if core.isascii():
                 known[core] = array("I", [t.id for t in split(core.decode())]).tobytes()
             else:
