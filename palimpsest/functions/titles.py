@@ -26,6 +26,8 @@ def like_keyword(title, keyword: str) -> Column:
     Catalyst folds the pattern and plans a plain ``Contains`` when the
     keyword holds no wildcard.
     """
+    # Only % and _ are wildcards: a backslash stands for itself.
+    keyword = keyword.replace("\\", "\\\\")
     pattern = F.concat(F.lit("%"), F.lower(F.lit(keyword)), F.lit("%"))
     return F.like(F.lower(_col(title)), pattern)
 

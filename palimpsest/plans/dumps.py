@@ -82,7 +82,7 @@ def flatten_revisions(spark: SparkSession, base_dir: str, lake_dir: str | None =
     out = flat.select("p_id", "p_namespace", "p_title", "position", "r_id", "r_parent_id",
                       revision_time("r_timestamp").alias("r_time"), "name", "user_id", "ip",
                       "r_comment", "r_text_bytes", "r_sha1", "wiki", "dump")
-    stored = write_and_read(out, lake_path(spark, "flat_revisions", lake_dir))
+    stored = write_and_read(out, lake_path(spark, "flat_revisions", lake_dir), history)
     return stored.select(
         "wiki", "dump", "p_id", "p_namespace", "p_title", "position", "r_id", "r_parent_id",
         "r_time", "name", "user_id", "ip", "r_comment", "r_text_bytes", "r_sha1")

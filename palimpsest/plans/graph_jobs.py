@@ -83,7 +83,7 @@ def _named_clusters(labels: DataFrame, pages: DataFrame, name: str) -> DataFrame
 
 
 def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
-                        rounds: int = 6, min_word: int = 4) -> DataFrame:
+                        rounds: int = 6) -> DataFrame:
     """Topic clusters of pages from title words, links and shared editors.
 
     Pages and their features -- title words, link targets (a page is also
@@ -100,7 +100,7 @@ def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, du
     history, nodes, edges = _graph(spark, base_dir, wiki, dump)
     pages = distinct_pages(history)
     words = (pages.select("p_id", F.explode(F.split(F.lower("p_title"), r"[^\p{L}\p{N}]+")).alias("w"))
-             .where(F.length("w") >= min_word)
+             .where("w <> ''")
              .select("p_id", F.concat(F.lit("w:"), "w").alias("f")))
     targets = (edges.select(F.col("src").alias("p_id"), F.concat(F.lit("p:"), F.col("dst").cast("string")).alias("f"))
                .unionByName(nodes.select("p_id", F.concat(F.lit("p:"), F.col("p_id").cast("string")).alias("f"))))

@@ -374,14 +374,18 @@ def comment_search(spark: SparkSession, base_dir: str, phrase: str = "révocatio
 
 def contributor_retention(spark: SparkSession, base_dir: str, wiki: str = WIKI,
                           dump: str = DUMP, horizon: int = 12) -> DataFrame:
-    """Monthly cohorts of new registered contributors and how many stay active."""
+    """Monthly cohorts of new registered contributors and how many stay active.
+
+    Revisions whose timestamp names no month don't count.
+    """
     revs = revisions(_history(spark, base_dir, wiki, dump), ["user_id", "r_timestamp"])
     active = (revs.where(F.col("user_id").isNotNull())
-              .select("user_id", month("r_timestamp").alias("month")).distinct())
+              .select("user_id", month("r_timestamp").alias("month"))
+              .where(F.concat("month", F.lit("-01")).try_cast("date").isNotNull()).distinct())
     first = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
 
     def month_start(c):
-        return F.to_date(F.concat(c, F.lit("-01")))
+        return F.concat(c, F.lit("-01")).try_cast("date")
 
     offsets = (active.join(first, "user_id")
                .select("cohort", "user_id",

@@ -18,6 +18,7 @@ from palimpsest.functions.contributors import KEY, rank_order
 from palimpsest.operators.graph import follow_redirects
 from palimpsest.operators.sizing import checkpointed, spread
 from palimpsest.sources import history_dump, link_dump, tables
+from palimpsest.sources.dump_names import dump_of, wiki_of
 from palimpsest.sources.lake import lake_path, write_and_read
 
 HISTORY_ROWS_PER_FILE = 750
@@ -43,6 +44,12 @@ def _parsed_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkpointed(link_dump.parse(_sql_lines(spark, base_dir)))
 
 
+def _dumps(spark: SparkSession, base_dir: str, table: str, suffix: str) -> DataFrame:
+    """(wiki, dump) of the raw files that an ingest covers."""
+    files = tables.read_table(spark, base_dir, table).select("file").where(F.col("file").endswith(suffix)).distinct()
+    return files.select(wiki_of("file").alias("wiki"), dump_of("file").alias("dump"))
+
+
 def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None = None,
                         rows_per_file: int = HISTORY_ROWS_PER_FILE, fmt: str = "parquet") -> DataFrame:
     """Parse the raw history dump into the history master and quarantine
@@ -52,10 +59,11 @@ def ingest_history_dump(spark: SparkSession, base_dir: str, lake_dir: str | None
     "avro" (a row format many existing wiki lakes use).
     """
     classified = _xml_fragments(spark, base_dir)
-    write_and_read(history_dump.rejects(classified), lake_path(spark, "history_rejects", lake_dir))
+    source = _dumps(spark, base_dir, tables.RAW_HISTORY, ".xml")
+    write_and_read(history_dump.rejects(classified), lake_path(spark, "history_rejects", lake_dir), source)
     pages = history_dump.page_rows(classified)
-    return write_and_read(pages, lake_path(spark, f"page_history_{fmt}", lake_dir),
-                          fmt=fmt, max_records=rows_per_file, only_written=True)
+    return write_and_read(pages, lake_path(spark, f"page_history_{fmt}", lake_dir), source,
+                          fmt=fmt, max_records=rows_per_file)
 
 
 def history_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -63,7 +71,8 @@ def history_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = N
     nor a well-formed page with valid integers, written beside the master."""
     classified = _xml_fragments(spark, base_dir)
     stored = write_and_read(history_dump.rejects(classified),
-                            lake_path(spark, "history_rejects", lake_dir), only_written=True)
+                            lake_path(spark, "history_rejects", lake_dir),
+                            _dumps(spark, base_dir, tables.RAW_HISTORY, ".xml"))
     return stored.select("chunk_id", "file", "seq", "reason")
 
 
@@ -96,17 +105,19 @@ def ingest_link_dump(spark: SparkSession, base_dir: str, lake_dir: str | None =
     ``links_per_file`` rows per file, in ``fmt``: "parquet" or "avro") and
     write its rejects beside it."""
     parsed = _parsed_links(spark, base_dir)
-    write_and_read(link_dump.link_rejects(None, parsed), lake_path(spark, "link_rejects", lake_dir))
+    source = _dumps(spark, base_dir, tables.RAW_LINKS, ".sql")
+    write_and_read(link_dump.link_rejects(None, parsed), lake_path(spark, "link_rejects", lake_dir), source)
     stored = write_and_read(link_dump.link_rows(None, parsed),
-                            lake_path(spark, f"page_links_{fmt}", lake_dir),
-                            fmt=fmt, max_records=links_per_file, only_written=True)
+                            lake_path(spark, f"page_links_{fmt}", lake_dir), source,
+                            fmt=fmt, max_records=links_per_file)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title", "pl_from_namespace")
 
 
 def link_rejects(spark: SparkSession, base_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Cut-off pagelinks statements and malformed tuples of the links dump."""
     stored = write_and_read(link_dump.link_rejects(None, _parsed_links(spark, base_dir)),
-                            lake_path(spark, "link_rejects", lake_dir), only_written=True)
+                            lake_path(spark, "link_rejects", lake_dir),
+                            _dumps(spark, base_dir, tables.RAW_LINKS, ".sql"))
     return stored.select("line_id", "file", "line_no", "tuple", "reason")
 
 
@@ -139,7 +150,7 @@ l AS (SELECT line_id, file, line_no,
       FROM h),
 s AS (SELECT *, regexp_extract(file, '^([^-/]+)-(\d{8})-', 1) AS wiki,
              regexp_extract(file, '^([^-/]+)-(\d{8})-', 2) AS dump
-      FROM l WHERE starts_with(coalesce(text, ''), 'INSERT INTO `pagelinks` VALUES ')),
+      FROM l WHERE starts_with(coalesce(text, ''), 'INSERT INTO `pagelinks` VALUES')),
 it AS (SELECT s.*, unnest(regexp_extract_all(
           substr(text, 32, length(text) - 32),
           '(?s)\((?:[^()''\\]|''(?:[^''\\]|\\.)*'')*\)')) AS tuple

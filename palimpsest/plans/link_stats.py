@@ -43,8 +43,7 @@ def resolved_links(spark: SparkSession, base_dir: str, dump: str = DUMP, wiki: s
     pages, links = _inputs(spark, base_dir, wiki, dump)
     out = (resolve(links, pages)
            .select("pl_from", "pl_namespace", "pl_title", "title", "target_id", "wiki", "dump"))
-    stored = write_and_read(out, lake_path(spark, "resolved_links", lake_dir))
-    stored = stored.where(tables.in_dump(wiki, dump))
+    stored = write_and_read(out, lake_path(spark, "resolved_links", lake_dir), links)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title", "title", "target_id")
 
 
@@ -167,7 +166,7 @@ def links_dedup(spark: SparkSession, base_dir: str, lake_dir: str | None = None)
              .agg(F.min("pl_from_namespace").alias("pl_from_namespace")))
     stored = write_and_read(dedup.select("pl_from", "pl_namespace", "pl_title",
                                          "pl_from_namespace", "wiki", "dump"),
-                            lake_path(spark, "page_links_dedup", lake_dir))
+                            lake_path(spark, "page_links_dedup", lake_dir), links)
     return stored.select("wiki", "dump", "pl_from", "pl_namespace", "pl_title",
                                            "pl_from_namespace")
 

@@ -83,10 +83,11 @@ def _is_int(c: Column) -> Column:
 def classify(fragments: DataFrame) -> DataFrame:
     """Add ``kind`` (header, footer, page), ``p`` (the parsed page) and
     ``reason`` (null, 'malformed' or 'bad_integer') to raw fragments."""
-    trimmed = F.trim(F.col("xml"))
-    header = trimmed.startswith("<mediawiki")
-    footer = trimmed == "</mediawiki>"
-    shaped = F.col("xml").rlike(r"^\s*<page>") & F.col("xml").rlike(r"</page>\s*$")
+    xml = F.col("xml")
+    header = xml.rlike(r"^\s*<mediawiki[\s>]")
+    footer = xml.rlike(r"^\s*</mediawiki>\s*$")
+    # One page element; text can't hold its tags, as < is escaped there.
+    shaped = xml.rlike(r"^\s*<page>") & xml.rlike(r"</page>\s*$") & (F.regexp_count(xml, F.lit("<page>")) == 1)
     parsed = fragments.withColumn(
         "kind", F.when(header, "header").when(footer, "footer").otherwise("page"))
     parsed = parsed.withColumn(
@@ -95,7 +96,7 @@ def classify(fragments: DataFrame) -> DataFrame:
 
     def revision_ok(r):
         parent = r["parentid"]
-        return (_is_int(r["id"])
+        return (r["id"].try_cast("long").isNotNull()
                 & (parent.isNull() | (parent == "") | parent.try_cast("long").isNotNull())
                 & _is_int(r["contributor"]["id"])
                 & _is_int(r["text"]["_bytes"]) & _is_int(r["text"]["_id"]))
@@ -164,11 +165,12 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 def redirects(classified: DataFrame) -> DataFrame:
     """(wiki, dump, p_id, p_title, target) of accepted pages declaring a
-    redirect; a fragment repeated verbatim counts once."""
+    redirect; a fragment repeated verbatim in any file of the dump counts once."""
     p = F.col("p")
     return (classified.where((F.col("kind") == "page") & F.col("reason").isNull())
-            .select("file", "xml", "p").dropDuplicates(["file", "xml"])
             .where(p["redirect"].isNotNull() & p["redirect"]["_title"].isNotNull())
-            .select(wiki_of("file").alias("wiki"), dump_of("file").alias("dump"),
+            .select(wiki_of("file").alias("wiki"), dump_of("file").alias("dump"), "xml", "p")
+            .dropDuplicates(["wiki", "dump", "xml"])
+            .select("wiki", "dump",
                     p["id"].try_cast("long").alias("p_id"), p["title"].alias("p_title"),
                     p["redirect"]["_title"].alias("target")))

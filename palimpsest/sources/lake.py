@@ -8,6 +8,8 @@ rewrites its partitions, so every row ends up written exactly once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,38 +41,29 @@ def write_partitioned(df: DataFrame, path: str, fmt: str = "parquet",
     writer.save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema=None, fmt: str = "parquet") -> DataFrame:
-    """Read a partitioned table; wiki and dump come back as strings."""
-    reader = spark.read.format(FORMATS[fmt])
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("basePath", path)
-    return reader.load(path)
+def _folder(value: str | None) -> str:
+    """A partition value as Spark writes it in a folder's name."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return re.sub(r"[\x01-\x1f\"#%'*/:=?\\\x7f{\[\]^]", lambda m: f"%{ord(m[0]):02X}", value)
 
 
-def write_and_read(df: DataFrame, path: str, fmt: str = "parquet",
-                   partition_cols=("wiki", "dump"), max_records: int | None = None,
-                   only_written: bool = False) -> DataFrame:
-    """Write ``df`` partitioned and return the stored table.
+def write_and_read(df: DataFrame, path: str, source: DataFrame, fmt: str = "parquet",
+                   max_records: int | None = None) -> DataFrame:
+    """Write ``df`` for every wiki and dump of ``source`` and return what is stored for them.
 
-    It is read back with the written schema, so partition columns keep
-    their types (a dump such as ``20260201`` stays a string).  With
-    ``only_written`` just the partitions ``df`` wrote are returned, not the
-    other wikis and dumps of the table (their values are a handful of rows).
+    ``source`` has the columns wiki and dump of the rows that were read (few
+    distinct values).  A wiki and dump for which ``df`` has no rows ends up
+    empty, so nothing of an earlier run stays.  It is read back with the
+    written schema, so a dump such as ``20260201`` stays a string.
     """
-    write_partitioned(df, path, fmt, partition_cols, max_records)
+    covered = [tuple(r) for r in source.select("wiki", "dump").distinct().collect()]
+    none = df.sparkSession.createDataFrame([], df.drop("wiki", "dump").schema)
+    for wiki, dump in covered:
+        none.write.mode("overwrite").format(FORMATS[fmt]).save(f"{path}/wiki={_folder(wiki)}/dump={_folder(dump)}")
+    write_partitioned(df, path, fmt, max_records=max_records)
     stored = df.sparkSession.read.schema(df.schema).format(FORMATS[fmt]).load(path)
-    if not only_written:
-        return stored
-    cols = list(partition_cols)
-    written = [tuple(r) for r in df.select(*cols).distinct().collect()]
-    if not written:
-        return stored.limit(0)
     keep = F.lit(False)
-    for values in written:
-        match = F.lit(True)
-        for c, v in zip(cols, values):
-            match = match & (F.col(c).eqNullSafe(F.lit(v)))
-        keep = keep | match
+    for wiki, dump in covered:
+        keep = keep | (F.col("wiki").eqNullSafe(F.lit(wiki)) & F.col("dump").eqNullSafe(F.lit(dump)))
     return stored.where(keep)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from palimpsest.sources.dump_names import dump_of, wiki_of
 
-PREFIX = "INSERT INTO `pagelinks` VALUES "
+# A line cut right behind it is still a statement.
+PREFIX = "INSERT INTO `pagelinks` VALUES"
 
 # One parenthesised item of a VALUES list: unquoted text without
 # parentheses, or a quoted string with backslash escapes.
