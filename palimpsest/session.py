@@ -74,12 +74,3 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run's scratch data."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else None

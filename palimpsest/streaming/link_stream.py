@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from palimpsest import schemas
 from palimpsest.sources import link_dump, tables
-from palimpsest.streaming import state
-from palimpsest.streaming.state import code_digest, job_dir, read_or_empty, run_to_end
+from palimpsest.streaming.state import job_dir, read_or_empty, run_to_end
 
-_CODE = code_digest(__file__, link_dump.__file__, state.__file__)
+# Raise it when a change makes stored state or offsets unreadable: the jobs
+# then start anew.  Other edits go on from the last checkpoint.
+_STATE_VERSION = "v1"
 
 
 def stream_link_ingest(spark: SparkSession, base_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Append the links of a streamed dump to a link master partitioned by
     wiki and dump, and its rejects beside it; returns the link rows."""
-    folder = job_dir(spark, "link_ingest", base_dir, _CODE)
+    folder = job_dir(spark, "link_ingest", base_dir, _STATE_VERSION)
     lines = (spark.readStream.schema(schemas.RAW_LINKS)
              .option("maxFilesPerTrigger", files_per_trigger)
              .parquet(tables.stream_path(base_dir, tables.RAW_LINKS))
