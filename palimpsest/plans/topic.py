@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from palimpsest.functions.contributors import KEY, contributor_fields, rank_order
 from palimpsest.functions.times import month
 from palimpsest.operators.revisions import revisions
-from palimpsest.operators.sizing import broadcast_if_small
+from palimpsest.operators.sizing import broadcast_if_small, checkpointed
 from palimpsest.operators.topic import literal_weights, resolved_sets
 from palimpsest.plans.common import active_bots
 from palimpsest.sources import tables
@@ -118,6 +118,27 @@ def topic_neighbourhood_resolved(spark: SparkSession, base_dir: str, keyword: st
     return resolved_sets(history, links, keyword)
 
 
+def contributor_overlap_by_topic(spark: SparkSession, base_dir: str, keyword_a: str = KEYWORDS[0],
+                                 keyword_b: str = KEYWORDS[2], wiki: str = WIKI, dump: str = DUMP) -> DataFrame:
+    """Contributors to both topics, with their revisions and share of each.
+
+    Topics are read as in ``topic_neighbourhood_resolved``.
+    """
+    history = tables.history(spark, base_dir, wiki, dump)
+    links = tables.links(spark, base_dir, wiki, dump)
+
+    def made(keyword: str, a: int, b: int) -> DataFrame:
+        revs = _topic_revisions(history, resolved_sets(history, links, keyword).select("p_id"), ["c"])
+        return revs.select(*contributor_fields("c"), F.lit(a).alias("a"), F.lit(b).alias("b"))
+
+    counts = checkpointed(made(keyword_a, 1, 0).union(made(keyword_b, 0, 1)).groupBy(*KEY)
+                          .agg(F.sum("a").alias("revisions_a"), F.sum("b").alias("revisions_b")))
+    total = counts.agg(F.sum("revisions_a").alias("a"), F.sum("revisions_b").alias("b")).first()
+    return (counts.where("revisions_a > 0 and revisions_b > 0")
+            .select(*KEY, "revisions_a", (F.col("revisions_a") / F.lit(total["a"])).alias("share_a"),
+                    "revisions_b", (F.col("revisions_b") / F.lit(total["b"])).alias("share_b")))
+
+
 def topic_activity_by_month(spark: SparkSession, base_dir: str, keyword: str = KEYWORD,
                             wiki: str = WIKI, dump: str = DUMP) -> DataFrame:
     """Monthly revisions, pages and contributors on the resolved topic."""
@@ -219,6 +240,14 @@ ORDER BY count DESC, name ASC NULLS LAST, id ASC NULLS LAST, ip ASC NULLS LAST
 LIMIT 20
 """).replace("{kw}", KEYWORD)
 
+_TOPIC_COUNTS_SQL = _RESOLVED_TOPIC_SQL + """
+SELECT r.r_contributor AS c, count(*) AS n, sum(count(*)) OVER () AS total FROM tr GROUP BY ALL"""
+CONTRIBUTOR_OVERLAP_BY_TOPIC_SQL = f"""
+SELECT a.c.r_username AS name, a.c.r_contributor_id AS id, a.c.r_contributor_ip AS ip,
+       a.n AS revisions_a, a.n / a.total AS share_a, b.n AS revisions_b, b.n / b.total AS share_b
+FROM ({_TOPIC_COUNTS_SQL.replace("{kw}", KEYWORDS[0])}) a
+JOIN ({_TOPIC_COUNTS_SQL.replace("{kw}", KEYWORDS[2])}) b ON a.c IS NOT DISTINCT FROM b.c"""
+
 TOPIC_NEIGHBOURHOOD_RESOLVED_SQL = (_RESOLVED_TOPIC_SQL + """
 SELECT t.p_id, (SELECT min(p_title) FROM pg WHERE pg.p_id = t.p_id) AS p_title,
        t.p_id IN (SELECT p_id FROM seeds) AS is_seed, t.p_id IN (SELECT p_id FROM outg) AS is_outgoing,
