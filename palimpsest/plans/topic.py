@@ -93,7 +93,8 @@ def top_contributors_without_bots(spark: SparkSession, base_dir: str, keyword: s
 
 def _topic_revisions(history: DataFrame, topic_ids: DataFrame, fields: list[str]) -> DataFrame:
     """Revisions of the topic pages, each page once."""
-    pages = history.join(broadcast_if_small(topic_ids), "p_id", "left_semi")
+    wanted = broadcast_if_small(topic_ids.withColumnRenamed("p_id", "topic_id"))
+    pages = history.join(wanted, F.col("p_id") == F.col("topic_id"), "left_semi")
     return revisions(pages, fields)
 
 

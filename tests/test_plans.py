@@ -49,3 +49,11 @@ def test_per_page_sequences_need_no_window_over_pages(spark):
         # partitioned by page (one heavily edited page would be one task).
         assert "windowspecdefinition(p_id" not in text
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
+
+
+def test_copies_of_pages_go_without_moving_revisions(spark):
+    for job in (history_stats.contributor_totals, history_stats.parent_chain_check,
+                topic.top_contributors_resolved):
+        blocks = plan(job(spark, data_dir("sf0.001"))).split("\n\n")
+        moved = [b for b in blocks if re.match(r"\(\d+\) Exchange", b.strip())]
+        assert not [b for b in moved if "revs" in b or "p_revisions" in b]
