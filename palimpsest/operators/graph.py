@@ -16,8 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palimpsest.operators.sizing import checkpointed
-
+from palimpsest.operators.sizing import broadcast_if_small, checkpointed
 
 
 def partitioned_edges(edges: DataFrame, key: str = "src") -> DataFrame:
@@ -103,7 +102,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tol: float = 1e-5, max_iter: int = 400, check_every: int = 8) -> DataFrame:
+             error: float = 6e-5, check_every: int = 8) -> DataFrame:
     """(p_id, rank): the PageRank fixed point with uniform teleport, where
     nodes without out-links spread their rank uniformly over all nodes.
 
@@ -118,18 +117,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     combined contributions.  y is kept sparse (nodes without in-links hold
     the teleport value implicitly).
     Every ``check_every`` steps y is checkpointed and the largest relative
-    change of the last step is measured; below ``tol`` the loop stops (the
-    remaining relative error is at most about d / (1 - d) times that
-    change, 5.7e-5 for the default).  One normalisation at the end makes
-    the ranks sum to 1.
+    change of the last step is measured.  The remaining relative error is at
+    most about d / (1 - d) times that change; once this is below ``error`` the
+    loop stops.  One normalisation at the end makes the ranks sum to 1.
 
     The error of power steps shrinks geometrically, so after three checked
     blocks the remaining tail of each node is extrapolated from its last two
     block changes (Aitken's delta-squared, where the ratio of the changes
     lies in (0, 0.95)).  That only moves the start of further genuine power
     steps, which still decide when to stop; on link graphs it saves about
-    40% of the steps.
+    40% of the steps.  It is done only while the change at least halves from
+    one time to the next, so that plain steps settle whatever it can't.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     n = nodes.count()
     if n == 0:
         return nodes.select("p_id", F.lit(0.0).alias("rank"))
@@ -149,23 +150,21 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
                 .agg((F.lit(teleport) + F.sum(F.coalesce("y", F.lit(teleport)) * F.col("w"))).alias("y")))
 
     y = checkpointed(step(nodes.select("p_id", F.lit(teleport).alias("y")).limit(0)))
-    done = 1
-    history = []
-    while done < max_iter:
+    history, settled = [], float("inf")
+    while True:
         for _ in range(check_every - 1):
             y = step(y)
         before = checkpointed(y)
         y = checkpointed(step(before))
-        done += check_every
         cur = F.coalesce("y", F.lit(teleport))
         prev = F.coalesce("prev", F.lit(teleport))
         change = (y.join(before.withColumnRenamed("y", "prev"), "p_id", "full")
                   .agg(F.max(F.abs(cur - prev) / cur)).first()[0])
-        if change is None or change < tol:
+        if change is None or change * damping <= error * (1 - damping):
             break
-        history.append(y)
-        if len(history) == 3:
-            y = checkpointed(_extrapolated(history, teleport))
+        history = [*history[-2:], y]
+        if len(history) == 3 and change < settled / 2:
+            y, settled = checkpointed(_extrapolated(history, teleport)), change
             history = []
     full = (nodes.select("p_id").join(y, "p_id", "left")
             .select("p_id", F.coalesce("y", F.lit(teleport)).alias("y")))
@@ -188,50 +187,91 @@ def _extrapolated(iterates: list[DataFrame], teleport: float) -> DataFrame:
     return three.select("p_id", F.when(ok, vc + d2 * ratio / (1 - ratio)).otherwise(vc).alias("y"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
-                      weight_col: str | None = None) -> DataFrame:
-    """(p_id, label): synchronous label propagation on an undirected graph.
+def communities(edges: DataFrame) -> DataFrame:
+    """(node, community): groups of nodes with more weight among them than
+    their total weights make likely (modularity), found by merging.
 
-    Every node starts with its own id.  In each round it adopts the label
-    with the largest total vote among its neighbours' labels and its own
-    current label (which votes like one neighbour).  Ties go to the label
-    with the smallest hash for the round rather than the smallest id, so no
-    single id floods the graph.  Stops after ``rounds`` or when nothing
-    changes.
-    """
-    w = F.col(weight_col) if weight_col else F.lit(1.0)
-    one_way = edges.select("src", "dst", w.alias("w"))
-    both = partitioned_edges(one_way.unionByName(
-        one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
-    labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
-    for step in range(rounds):
-        current = labels.select(F.col("p_id").alias("src"), "label").hint("shuffle_hash")
-        votes = (both.join(current, "src")
-                 .select(F.col("dst").alias("p_id"), "label", "w")
-                 .unionByName(labels.select("p_id", "label", F.lit(1.0).alias("w")))
-                 .groupBy("p_id", "label").agg(F.sum("w").alias("score")))
-        winners = best_label(votes, step).withColumnRenamed("label", "new")
-        updated = checkpointed(labels.join(winners, "p_id", "left")
-                               .select("p_id", F.coalesce("new", "label").alias("label"),
-                                       F.col("label").alias("old")))
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("p_id", "label")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels
+    ``edges`` are (src, dst, w) of an undirected graph; a community goes by
+    one of its nodes, and nodes without edges are left out.  Every node starts
+    alone.  In each round a community looks at the neighbours it would raise
+    the modularity with, and picks the one it has most weight to for their
+    sizes.  Of two that pick each other the larger id joins the smaller; a coin
+    decides who of the others may join.  Several can join one community at
+    once, as far as each still raises the modularity beside all others.  The
+    merged communities are the nodes of the next round's smaller graph.
 
+    The best pair of all always merges, so the rounds end, and they end when no
+    merge helps.
+    """
+    low, high = F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")
+    links = checkpointed(edges.where("src <> dst").select(low, high, "w").groupBy("x", "y").agg(F.sum("w").alias("e")))
+    total = links.agg(F.sum("e")).first()[0]  # null without edges
+    links = links.withColumn("e", F.col("e") / F.lit(total).cast("double"))
 
-def best_label(votes: DataFrame, salt: int, key: str = "p_id") -> DataFrame:
-    """(key, label) with the highest ``score`` per key; ties go to the
-    smallest hash of (label, salt), then the smallest label.
+    def both_ways(pairs: DataFrame) -> DataFrame:
+        return pairs.union(pairs.select(F.col("y").alias("x"), F.col("x").alias("y"), "e"))
 
-    An aggregate (``max_by`` over an ordered struct), so a node with very
-    many neighbours is combined map-side instead of sorted in one task.
-    """
-    rank = F.struct(F.col("score"), (-F.xxhash64("label", F.lit(salt))).alias("h"),
-                    (-F.col("label")).alias("l"))
-    return votes.groupBy(key).agg(F.max_by("label", rank).alias("label"))
+    # share: a community's part of all edge ends.
+    shares = broadcast_if_small(both_ways(links).groupBy("x").agg((F.sum("e") / 2).alias("share")))
+    joined, step = shares.select(F.col("x").alias("node"), F.col("x").alias("community")).limit(0), 0
+    while True:
+        picks = broadcast_if_small(_picked_neighbours(both_ways(links), shares))
+        if picks.isEmpty():
+            break
+        merges = broadcast_if_small(_merges(picks, step))
+        joined = joined.union(merges)
+        into = merges.select(F.col("node").alias("x"), "community")
+        moved = F.coalesce("community", "x")
+        shares = broadcast_if_small(shares.join(into, "x", "left").groupBy(moved.alias("x"))
+                                    .agg(F.sum("share").alias("share")))
+        half = links.join(into, "x", "left").select(moved.alias("to"), F.col("y").alias("x"), "e")
+        ends = half.join(into, "x", "left").select("to", moved.alias("x"), "e").where(F.col("to") != F.col("x"))
+        links = checkpointed(ends.groupBy(F.least("to", "x").alias("x"), F.greatest("to", "x").alias("y"))
+                             .agg(F.sum("e").alias("e")))
+        step += 1
+    return _roots(joined.union(shares.select("x", "x")), step)
+
+
+def _picked_neighbours(links: DataFrame, shares: DataFrame) -> DataFrame:
+    """(x, y, e, x_share, y_share): the neighbour each community would join."""
+    x_share = shares.withColumnRenamed("share", "x_share")
+    y_share = shares.select(F.col("x").alias("y"), F.col("share").alias("y_share"))
+    product = F.col("x_share") * F.col("y_share")
+    low, high = F.least("x", "y"), F.greatest("x", "y")
+    # The same for both ends of a pair, and no two pairs are equal.
+    rank = F.struct(F.col("e") / product, F.xxhash64(low, high), low, high)
+    return (links.join(x_share, "x").join(y_share, "y").where(F.col("e") > 2 * product)
+            .groupBy("x").agg(F.max_by(F.struct("y", "e", "x_share", "y_share"), rank).alias("best"))
+            .select("x", "best.*"))
+
+
+def _merges(picks: DataFrame, step: int) -> DataFrame:
+    """(node, community): who joins whom in one round."""
+    back = picks.select(F.col("x").alias("y"), F.col("y").alias("back"))
+    coin = F.pmod(F.xxhash64("x", F.lit(step)), F.lit(2)) == 0
+    roles = picks.join(back, "y").withColumn(
+        "joins", F.when(F.col("back") == F.col("x"), F.col("x") > F.col("y")).otherwise(coin))
+    staying = roles.where(~F.col("joins")).select(F.col("x").alias("y"))
+    asking = roles.where("joins").join(staying, "y", "left_semi")
+    crowd = asking.groupBy("y").agg(
+        F.sum("x_share").alias("crowd"),
+        F.max_by("x", F.struct(F.col("back") == F.col("x"), F.col("e") / F.col("x_share"), F.col("x"))).alias("first"))
+    others = F.col("y_share") + F.col("crowd") - F.col("x_share")
+    return (asking.join(crowd, "y")
+            .where((F.col("x") == F.col("first")) | (F.col("e") > 2 * F.col("x_share") * others))
+            .select(F.col("x").alias("node"), F.col("y").alias("community")))
+
+
+def _roots(joined: DataFrame, steps: int) -> DataFrame:
+    """(node, community) with chains of at most ``steps`` joins followed to their end."""
+    reached = 1
+    while True:
+        joined = checkpointed(joined)
+        if reached >= steps:
+            return joined
+        onward = joined.select(F.col("node").alias("community"), F.col("community").alias("root"))
+        joined = joined.join(onward, "community").select("node", F.col("root").alias("community"))
+        reached *= 2
 
 
 def follow_redirects(redirects: DataFrame) -> DataFrame:

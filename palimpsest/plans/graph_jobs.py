@@ -61,16 +61,17 @@ def link_distance(spark: SparkSession, base_dir: str, start: int = 1, wiki: str
     return graph.bfs(seeds, edges).select("p_id", F.col("hops").alias("distance"))
 
 
-def topic_communities(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
-                      rounds: int = 10) -> DataFrame:
-    """Communities by label propagation over the undirected link graph.
+def topic_communities(spark: SparkSession, base_dir: str, wiki: str = WIKI,
+                      dump: str = DUMP) -> DataFrame:
+    """Communities of pages that link to each other more than to the rest.
 
     Returns (p_id, p_title, community, size); a community is named by its
-    smallest page id.
+    smallest page id, and a page without links is one by itself.
     """
     history, nodes, edges = _graph(spark, base_dir, wiki, dump)
-    labels = graph.label_propagation(nodes, edges, rounds)
-    return _named_clusters(labels, distinct_pages(history), "community")
+    found = graph.communities(edges.withColumn("w", F.lit(1.0))).withColumnRenamed("node", "p_id")
+    labels = nodes.join(found, "p_id", "left").select("p_id", F.coalesce("community", "p_id").alias("label"))
+    return _named_clusters(checkpointed(labels), distinct_pages(history), "community")
 
 
 def _named_clusters(labels: DataFrame, pages: DataFrame, name: str) -> DataFrame:
@@ -82,17 +83,15 @@ def _named_clusters(labels: DataFrame, pages: DataFrame, name: str) -> DataFrame
             .select("p_id", "p_title", name, "size"))
 
 
-def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
-                        rounds: int = 6) -> DataFrame:
+def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI,
+                        dump: str = DUMP) -> DataFrame:
     """Topic clusters of pages from title words, links and shared editors.
 
     Pages and their features -- title words, link targets (a page is also
-    a target of itself) and registered editors -- form a bipartite graph.
-    Each round has two half-steps: every feature takes the label most of
-    its pages carry, then every page takes the label with the largest
-    inverse-document-frequency weighted vote of its features.  Rare shared
-    features therefore pull pages together while common words, hub pages
-    and accounts editing everywhere weigh little.  No page pairs are ever
+    a target of itself) and registered editors -- form a graph, in which an
+    edge weighs more the fewer pages share the feature.  Its communities are the
+    topics.  Rare shared features pull pages together, while common words, hub
+    pages and accounts editing everywhere weigh little.  No page pairs are ever
     formed: a feature shared by many pages costs one edge per page.
     Returns (p_id, p_title, cluster, size); a cluster is named by its
     smallest page id.
@@ -101,33 +100,21 @@ def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, du
     pages = distinct_pages(history)
     words = (pages.select("p_id", F.explode(F.split(F.lower("p_title"), r"[^\p{L}\p{N}]+")).alias("w"))
              .where("w <> ''")
-             .select("p_id", F.concat(F.lit("w:"), "w").alias("f")))
-    targets = (edges.select(F.col("src").alias("p_id"), F.concat(F.lit("p:"), F.col("dst").cast("string")).alias("f"))
-               .unionByName(nodes.select("p_id", F.concat(F.lit("p:"), F.col("p_id").cast("string")).alias("f"))))
+             .select("p_id", F.concat(F.lit("word:"), "w").alias("f")))
+    targets = (edges.select(F.col("src").alias("p_id"), "dst")
+               .union(nodes.select("p_id", "p_id"))
+               .select("p_id", F.concat(F.lit("link:"), F.col("dst").cast("string")).alias("f")))
     editors = (revisions(history, ["user_id"]).where(F.col("user_id").isNotNull())
-               .select("p_id", F.concat(F.lit("e:"), F.col("user_id").cast("string")).alias("f")))
-    membership = words.unionByName(targets).unionByName(editors).distinct()
-    n_pages = nodes.count()
-    df = membership.groupBy("f").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= 2)
-    bip = checkpointed(membership.join(df, "f")
-                       .select("p_id", "f", F.log(F.lit(float(max(n_pages, 1))) / F.col("df")).alias("w"))
-                       .where(F.col("w") > 0))
-    labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
-    for step in range(rounds):
-        feature_votes = (bip.join(labels, "p_id").groupBy("f", "label")
-                         .agg(F.count(F.lit(1)).cast("double").alias("score")))
-        feature_labels = graph.best_label(feature_votes, 2 * step, key="f")
-        page_votes = (bip.join(feature_labels, "f")
-                      .groupBy("p_id", "label").agg(F.sum("w").alias("score"))
-                      .unionByName(labels.select("p_id", "label", F.lit(0.0).alias("score"))))
-        page_votes = page_votes.groupBy("p_id", "label").agg(F.sum("score").alias("score"))
-        updated = checkpointed(labels.select("p_id", F.col("label").alias("old"))
-                               .join(graph.best_label(page_votes, 2 * step + 1), "p_id"))
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("p_id", "label")
-        if changed == 0:
-            break
-    return _named_clusters(labels, pages, "cluster")
+               .select("p_id", F.concat(F.lit("editor:"), F.col("user_id").cast("string")).alias("f")))
+    features = checkpointed(words.unionByName(targets).unionByName(editors).distinct())
+    shared = features.groupBy("f").agg(F.count(F.lit(1)).alias("pages")).where("pages >= 2")
+    page = F.concat(F.lit("page:"), F.col("p_id").cast("string"))
+    weight = F.log(F.lit(float(nodes.count())) / F.col("pages"))
+    found = graph.communities(features.join(shared, "f").select(page.alias("src"), F.col("f").alias("dst"), weight.alias("w"))
+                              .where("w > 0"))
+    labels = (nodes.withColumn("node", page).join(found, "node", "left")
+              .select("p_id", F.coalesce("community", "node").alias("label")))
+    return _named_clusters(checkpointed(labels), pages, "cluster")
 
 
 _EDGES_SQL = r"""
