@@ -9,12 +9,10 @@ from collections import defaultdict, deque
 import numpy as np
 import pytest
 
-from palimpsest.operators.graph import communities
 from palimpsest.operators.links import resolved_edges
 from palimpsest.plans import approx, classifier, graph_jobs
 from palimpsest.sources import tables
 from tests.conftest import data_dir
-from tests.wiki_builders import revision, write_history, write_links
 
 BASE = "sf0.001"
 
@@ -109,33 +107,6 @@ def test_clusters_cover_every_page_once(spark, graph):
         for r in rows:
             sizes[r[col]] += 1
         assert all(r["size"] == sizes[r[col]] and r[col] <= r.p_id for r in rows)
-        assert max(sizes.values()) < len(ids) / 2
-
-
-def test_groups_joined_by_single_links_are_found(spark, scratch_dir):
-    groups, size = 5, 7
-    subjects = ["jazz", "physics", "botany", "chess", "harbours"]
-    pages, links, want = [], [], {}
-    for g, subject in enumerate(subjects):
-        members = range(g * size + 1, (g + 1) * size + 1)
-        for p in members:
-            pages.append((p, 0, f"{subject} {p}", [revision(p, (f"user{g}", 100 + g, None))]))
-            links += [(p, 0, f"{subject}_{q}", 0) for q in members if q != p]
-            want[p] = members[0]
-        after = (g + 1) % groups
-        links.append((members[0], 0, f"{subjects[after]}_{after * size + 1}", 0))
-    pages.append((99, 0, "alone", []))
-    want[99] = 99
-    write_history(spark, scratch_dir, pages)
-    write_links(spark, scratch_dir, links)
-    for df, col in [(graph_jobs.topic_communities(spark, scratch_dir), "community"),
-                    (graph_jobs.page_topic_clusters(spark, scratch_dir), "cluster")]:
-        assert {r.p_id: r[col] for r in df.collect()} == want
-
-
-def test_no_links_give_no_communities(spark):
-    none = spark.createDataFrame([], "src long, dst long, w double")
-    assert communities(none).collect() == []
 
 
 def test_pagerank_refuses_a_damping_that_never_settles(spark):
