@@ -4,7 +4,7 @@ Strict patterns with checks (digit counts, checksums, number ranges) find
 e-mail addresses, IP addresses, card and phone numbers; these spans are always
 kept.  Generators with high recall also propose looser spans, which may
 overlap: numbers with other separators, phone numbers without the plus sign,
-addresses with a spelled-out at sign.  Gradient-boosted trees score them by
+numbers next to each other, addresses with a spelled-out at sign.  Gradient-boosted trees score them by
 format and context.
 
 The trees learn from the corpus itself.  Strict finds are positive examples,
@@ -17,6 +17,8 @@ are right.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -39,6 +41,7 @@ _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\+?\(?[0-9][ ()./0-9-]{5,}[0-9]")
+_GROUP = re.compile(r"\+?\(?([0-9]+)")
 _AT = re.compile(r" ?[\[(]at[\])] ?| @ ")
 _NAME_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _SPELLED = re.compile(r"[A-Za-z0-9-]+(?:(?: ?[\[(]dot[\])] ?|\.)[A-Za-z0-9-]+)+")
@@ -90,8 +93,40 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 _CHAIN_PART = re.compile(r"[0-9]+")
 
 
+def inner_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of possible numbers inside longer runs of digits and separators.
+
+    They begin and end with a group of digits and touch no strict find.  No
+    number has more than 19 digits, so every group ends at most 19 of them.
+    """
+    out, at = [], 0
+    for run in _NUMBER.finditer(text):
+        groups: list[tuple[int, str]] = []
+        for g in _GROUP.finditer(text, *run.span()):
+            while at < len(strict) and strict[at][2] <= g.start():
+                at += 1
+            if g.end(1) - g.start(1) > 19 or at < len(strict) and strict[at][0] < g.end():
+                groups = []
+                continue
+            groups = [*groups[-18:], (g.start(), g[1])]
+            digits = ""
+            for n, (start, group) in enumerate(reversed(groups), 1):
+                digits = group + digits
+                if len(digits) > 19:
+                    break
+                if (start, g.end()) == run.span():
+                    continue
+                if n == 4 and all(len(d) <= 3 and int(d) <= 255 for _, d in groups[-4:]):
+                    out.append((start, IP, g.end()))
+                if len(digits) >= 13 and luhn(digits):
+                    out.append((start, CARD, g.end()))
+                if 7 <= len(digits) <= 15:
+                    out.append((start, PHONE, g.end()))
+    return out
+
+
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of everything that might be personal data."""
+    """(start, kind, end) of addresses and whole runs that might be personal data."""
     out = []
     for m in _AT.finditer(text):
         name = _NAME_END.search(text[max(0, m.start() - 64):m.start()])
@@ -106,6 +141,11 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
     return out
 
 
+@lru_cache(1000)
+def _hints(before: str) -> tuple[float, ...]:
+    return tuple(float(bool(h.search(before))) for h in _HINTS)
+
+
 def features(kind: int, span: str, before: str, after: str) -> list[float]:
     """Format of the span and its context, as numbers."""
     runs = re.findall("[0-9]+", span)
@@ -116,7 +156,7 @@ def features(kind: int, span: str, before: str, after: str) -> list[float]:
             len(runs[-1]) if runs else 0, marks.count("."), marks.count("-"), marks.count(" "), marks.count("("),
             float(len(digits) >= 13 and luhn(digits)), float(all(len(r) <= 3 and int(r) <= 255 for r in runs)),
             float(not before or before[-1].isspace()), float(not after or after[0] in " \n\t,.;:)!?"),
-            *(float(bool(h.search(before))) for h in _HINTS)]
+            *_hints(before)]
 
 
 _EXAMPLE = pa.struct({"at": pa.int32(), "label": pa.float64(), "kind": pa.int32(), "features": pa.list_(pa.float64())})
@@ -128,8 +168,13 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[dict]]:
     """Strict finds, proposals that overlap none of them, and examples to learn from."""
     text = text or ""
     strict = strict_spans(text)
-    describe = lambda kind, start, end, span=None: features(
-        kind, span or text[start:end], text[max(0, start - 30):start], text[end:end + 1])
+    # Lists of numbers repeat a few formats; each is kept once.
+    formats: dict[tuple, tuple] = {}
+
+    def describe(kind, start, end, span=None):
+        known = tuple(features(kind, span or text[start:end], text[max(0, start - 30):start], text[end:end + 1]))
+        return formats.setdefault(known, known)
+
     examples = []
     for start, kind, end in strict:
         bare = {EMAIL: lambda s: s.replace("@", " [at] "), PHONE: lambda s: s[1:],
@@ -137,14 +182,18 @@ def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[dict]]:
         examples += [{"at": start, "label": 1.0, "kind": kind, "features": describe(kind, start, end, s)}
                      for s in (text[start:end], bare)]
     proposed, at = [], 0
-    for start, kind, end in sorted(loose_spans(text)):
-        while at < len(strict) and strict[at][2] <= start and (at + 1 == len(strict) or strict[at + 1][0] <= start):
+    inner = set(inner_spans(text, strict))
+    for start, kind, end in sorted([*loose_spans(text), *inner]):
+        while at < len(strict) and strict[at][2] <= start:
             at += 1
-        near = strict[max(0, at - 4):at + 5]
+        near = strict[at:bisect_left(strict, (end,))]
         known = describe(kind, start, end)
         if not any(s < end and start < e for s, _, e in near):
             proposed.append({"start": start, "kind": kind, "end": end, "features": known})
-            valid = kind == PHONE and 10 <= known[5] <= 15 and known[6] >= 3
+            # Lists of numbers are full of spans with as many digits as a phone number.
+            listed = (start, kind, end) in inner and text[start] not in "+("
+            valid = (kind == PHONE and 10 <= known[5] <= 15 and known[6] >= 3 and not listed
+                     or kind == CARD and known[5] >= 14 and luhn(re.sub("[^0-9]", "", text[start:end])))
             if kind != EMAIL and not valid:
                 examples.append({"at": start, "label": 0.0, "kind": kind, "features": known})
         elif not any(k == kind and s < end and start < e for s, k, e in near):
@@ -156,10 +205,17 @@ def _scan(batches):
     for batch in batches:
         for at in range(0, len(batch), 2000):
             ids, texts = batch.slice(at, 2000).columns
-            strict, proposed, examples = zip(*map(scan_text, texts.to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(strict, pa.list_(_FOUND)), pa.array(proposed, pa.list_(_PROPOSED)),
-                 pa.array(examples, pa.list_(_EXAMPLE))], ["doc_id", "strict", "proposed", "examples"])
+            first, scans, size = 0, [], 0
+            for n, text in enumerate(texts.to_pylist(), 1):
+                scans.append(scan_text(text))
+                size += len(scans[-1][1])
+                if size > 50_000 or n == len(texts):
+                    strict, proposed, examples = zip(*scans)
+                    yield pa.RecordBatch.from_arrays(
+                        [ids.slice(first, len(scans)), pa.array(strict, pa.list_(_FOUND)),
+                         pa.array(proposed, pa.list_(_PROPOSED)), pa.array(examples, pa.list_(_EXAMPLE))],
+                        ["doc_id", "strict", "proposed", "examples"])
+                    first, scans, size = n, [], 0
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
@@ -188,6 +244,16 @@ def fit(examples: DataFrame, min_precision: float = 0.99, seed: int = 3):
     return model, {r["kind"]: max(0.5, r["p"]) for r in cutoffs}
 
 
+def apart(found: list) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of the spans that overlap no earlier one of ``found``, in order."""
+    kept: list[tuple[int, int, int]] = []
+    for s in found:
+        i = bisect_left(kept, (s["start"],))
+        if (i == 0 or kept[i - 1][2] <= s["start"]) and (i == len(kept) or s["end"] <= kept[i][0]):
+            kept.insert(i, (s["start"], s["kind"], s["end"]))
+    return kept
+
+
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """(doc_id, strict, spans) of every row of ``docs``.
 
@@ -208,13 +274,11 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     enough = F.lit(False)
     for k, p in cutoffs.items():
         enough = enough | ((F.col("kind") == k) & (F.col("p") >= p))
-    apart = lambda x, y: (x["end"] <= y["start"]) | (y["end"] <= x["start"])
-    bare = lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"))
-    # Of added spans that overlap, the likeliest stays.
+    # Of added spans that overlap, the likeliest stays, and the longest of equally likely ones.
+    likeliest = F.struct("p", (F.col("end") - F.col("start")).alias("size"), "start", "kind", "end")
     added = (_score(model, scans.select("row", F.inline("proposed"))).where(enough).groupBy("row")
-             .agg(F.sort_array(F.collect_list(F.struct("p", "start", "kind", "end")), asc=False).alias("found"))
-             .select("row", F.aggregate("found", F.lit([]).cast(span), lambda kept, s: F.when(
-                 F.forall(kept, lambda k: apart(k, s)), F.array_append(kept, bare(s))).otherwise(kept)).alias("added")))
+             .agg(F.sort_array(F.collect_list(likeliest), asc=False).alias("found"))
+             .select("row", F.udf(apart, span, useArrow=False)("found").alias("added")))
     return scans.join(added, "row", "left").select(
         "doc_id", "strict", F.when(F.col("added").isNull(), F.col("strict"))
         .otherwise(F.sort_array(F.concat("strict", "added"))).alias("spans"))

@@ -47,7 +47,7 @@ def test_strict_spans_of_documents(spark):
 
 
 def test_long_runs_are_linear():
-    for text in ("a" * 10**6 + "@", "1" * 10**6, "1." * 10**6, "+1" + " " * 10**6, "@" * 10**5, "a@b" * 10**5):
+    for text in ("12345 " * 10**5, "a" * 10**6 + "@", "1" * 10**6, "1." * 10**6, "+1" + " " * 10**6, "@" * 10**5, "a@b" * 10**5):
         pd.scan_text(text)
 
 
@@ -70,3 +70,31 @@ def test_trees_add_numbers_without_plus(spark):
     added = {r.doc_id for r in got if len(r.spans) > len(r.strict)}
     assert len(added & hidden) >= 0.9 * len(hidden) and len(added - hidden) <= 5
     assert pd.find(docs.limit(0)).count() == 0
+
+
+def test_neighbouring_numbers(spark):
+    """Made-up card and phone numbers; some texts have two numbers in a row."""
+    rng = random.Random(8)
+
+    def card():
+        digits = str(rng.randint(10**14, 10**15 - 1))
+        return next(digits + c for c in "0123456789" if pd.luhn(digits + c))
+
+    phone = lambda: f"+1 ({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}"
+    ip = lambda: ".".join(str(rng.randint(1, 255)) for _ in range(4))
+    rows, expected = [], {}
+    for i in range(1500):
+        numbers = [rng.choice([card, phone, ip, lambda: str(rng.randint(10**15, 10**16))])()]
+        if i % 50 == 0:
+            a, b = card(), card()
+            while pd.strict_spans(f"{a} {b}"):
+                b = card()
+            numbers, expected[i] = [a, b], [(11, pd.CARD, 27), (28, pd.CARD, 44)]
+        elif i % 50 == 1:
+            numbers = [phone(), ip()]
+            expected[i] = [(11, pd.PHONE, 28), (29, pd.IP, 29 + len(numbers[1]))]
+        elif i % 50 == 2:
+            numbers, expected[i] = [f"{rng.randint(100, 999)}.{rng.randint(10, 99)}" for _ in range(40)], []
+        rows.append((i, f"Some words {' '.join(numbers)} and more."))
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in pd.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in expected} == expected
