@@ -227,19 +227,20 @@ def fit(examples: DataFrame, min_precision: float = 0.99, seed: int = 3):
     """(model, cutoffs by kind) from rows of (label, kind, features)
     and columns that tell them apart.
 
-    A fifth of the examples, drawn by hash, sets the cutoffs.  (None, {}) where the examples
-    have only one label.
+    A fifth of all examples, drawn by hash, sets the cutoffs; the trees are
+    fitted on a bounded part of the others.  (None, {}) where these have only one label.
     """
-    drawn = checkpointed(examples.withColumn("draw", F.xxhash64(F.lit(seed), *examples.columns))
-                         .orderBy("draw", "label").limit(MAX_EXAMPLES))
+    examples = examples.withColumn("draw", F.xxhash64(F.lit(seed), *examples.columns))
     held = F.pmod("draw", F.lit(5)) == 0
-    if drawn.where(~held).select("label").distinct().count() < 2:
+    drawn = checkpointed(examples.where(~held).orderBy("draw", "label").limit(MAX_EXAMPLES))
+    if drawn.select("label").distinct().count() < 2:
         return None, {}
-    learned = drawn.where(~held).withColumn("features", array_to_vector("features")).coalesce(1)
-    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(learned)
+    model = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=seed).fit(
+        drawn.withColumn("features", array_to_vector("features")).coalesce(1))
+    scored = (_score(model, examples.where(held)).groupBy("kind", "p")
+              .agg(F.sum("label").alias("right"), F.count("*").alias("n")))
     down = Window.partitionBy("kind").orderBy(F.desc("p"))
-    right = F.sum("label").over(down) / F.count("*").over(down)
-    cutoffs = (_score(model, drawn.where(held)).select("kind", "p", right.alias("right"))
+    cutoffs = (scored.select("kind", "p", (F.sum("right").over(down) / F.sum("n").over(down)).alias("right"))
                .where(F.col("right") >= min_precision).groupBy("kind").agg(F.min("p").alias("p")).collect())
     return model, {r["kind"]: max(0.5, r["p"]) for r in cutoffs}
 

@@ -98,3 +98,12 @@ def test_neighbouring_numbers(spark):
         rows.append((i, f"Some words {' '.join(numbers)} and more."))
     got = {r.doc_id: [tuple(s) for s in r.spans] for r in pd.find(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {i: got[i] for i in expected} == expected
+
+
+def test_rare_kinds_get_a_cutoff(spark, monkeypatch):
+    """The trees see few examples; a kind with 1 in 1000 of all still has its cutoff."""
+    monkeypatch.setattr(pd, "MAX_EXAMPLES", 400)
+    examples = spark.range(40_000).selectExpr(
+        "id", "double(id % 2) as label", "if(id % 1000 < 2, 2, 3) as kind", "array(double(id % 2), 1D) as features")
+    model, cutoffs = pd.fit(examples)
+    assert set(cutoffs) == {2, 3}
