@@ -3,7 +3,9 @@
 A stretch of text is aligned with a template on the words that both have
 exactly once: the longest increasing subsequence of their places gives the
 anchors, and the gaps between anchors are aligned in the same way.  Coverage
-is the share of the template's words that are aligned.
+is the share of the template's words that are aligned.  Licences differ from
+their relatives in a word or two, so a stretch that several templates fit
+counts for the one with the most aligned words.
 """
 
 from __future__ import annotations
@@ -70,20 +72,23 @@ class Scanner:
             places: dict[bytes, list[int]] = {}
             for i, w in enumerate(t):
                 places.setdefault(w, []).append(i)
-            self.templates.append((name, t, places))
-        self.vocabulary = {w for _, t, _ in self.templates for w in t}
+            # Words of the name, such as the version; "version 2" also means 2.0.
+            named = set(words(name)).intersection(t) - {b"0"}
+            self.templates.append((name, t, places, named))
+        self.vocabulary = {w for _, t, _, _ in self.templates for w in t}
 
     def __call__(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(name, coverage, first word, words) of each copy that covers enough.
 
         Of the template's rarest words in the text, as many as may be missing
         and one more are looked up; one of them lies in any copy that covers
-        enough, and a stretch around each of its places is aligned.
+        enough, and a stretch around each of its places is aligned.  Words that
+        the template shares with its name may not be missing.
         """
         text_words = words(text)
         have = self.vocabulary.intersection(text_words)
-        out = []
-        for name, t, places in self.templates:
+        found: list[tuple[int, float, int, int, str]] = []
+        for name, t, places, named in self.templates:
             shared = [w for w in places if w in have]
             if sum(len(places[w]) for w in shared) < self.min_coverage * len(t):
                 continue
@@ -98,7 +103,6 @@ class Scanner:
                 looked += len(places[w])
                 if looked > spare:
                     break
-            best: list[tuple[float, int, int]] = []
             done = None
             for s in sorted(starts):
                 if done is not None and s - done <= slack // 2:
@@ -106,12 +110,14 @@ class Scanner:
                 done = s
                 lo = max(0, s - slack)
                 pairs = align(text_words[lo:s + len(t) + slack], t)
-                if len(pairs) >= self.min_coverage * len(t):
+                if len(pairs) >= self.min_coverage * len(t) and named <= {t[j] for _, j in pairs}:
                     first, last = lo + pairs[0][0], lo + pairs[-1][0]
-                    best.append((len(pairs) / len(t), first, last - first + 1))
-            for coverage, first, size in sorted(best, key=lambda b: (-b[0], b[1])):
-                if all(first >= f + n or first + size <= f for m, _, f, n in out if m == name):
-                    out.append((name, coverage, first, size))
+                    found.append((len(pairs), len(pairs) / len(t), first, last - first + 1, name))
+        out, taken = [], bytearray(len(text_words))
+        for _, coverage, first, size, name in sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[4])):
+            if 2 * sum(taken[first:first + size]) <= size:
+                taken[first:first + size] = b"\1" * size
+                out.append((name, coverage, first, size))
         return sorted(out, key=lambda m: (m[2], m[0]))
 
 

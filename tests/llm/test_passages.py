@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from palimpsest.llm import decontaminate as dc
 from palimpsest.llm import license_scan as ls
 from palimpsest.llm import shard_table
 from palimpsest.llm.license_templates import TEMPLATES
+from tests.conftest import data_dir
 
 
 def nearest(item, text):
@@ -101,6 +103,23 @@ def test_licence_texts(spark):
     assert ls.scan(spark.createDataFrame([], "doc_id long, text string"), TEMPLATES).count() == 0
 
 
+def test_every_licence_is_told_from_the_others():
+    scanner = ls.Scanner(TEMPLATES, 0.8)
+    for name, text in TEMPLATES.items():
+        assert [(m[0], m[1]) for m in scanner(f"some words {text} more words")] == [(name, 1.0)]
+    assert not scanner("Released under the Example License.")
+
+
+def test_licence_lines_of_documents(spark):
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
+    lines = {(r.doc_id, line) for r in docs.collect() for line in (r.text or "").split("\n")
+             if re.search("(?i)licen[sc]e|rights reserved", line)}
+    assert len({line for _, line in lines}) == 5
+    names = {text: name for name, text in TEMPLATES.items()}
+    found = {(r.doc_id, r.license) for r in ls.scan(docs, TEMPLATES).collect()}
+    assert found == {(i, names[line]) for i, line in lines}
+
+
 def test_shard_table(spark):
     names = [f"s{i}" for i in range(50)]
     table = shard_table.lookup_table(names, 5003)
