@@ -14,8 +14,8 @@ All of it is built from Spark SQL functions.
 
 from __future__ import annotations
 
-import math
 import string
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,13 +58,21 @@ def host_links(pages: DataFrame) -> DataFrame:
             .union(above.select("dst", "src"))).distinct()
 
 
+def _shares(scores: DataFrame) -> DataFrame:
+    """(host, kinds, share): kinds of score that the host has, and distrust's share of their sum."""
+    distrust = F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0.0))
+    return scores.groupBy("host").agg(F.count("*").alias("kinds"), F.try_divide(distrust, F.sum("score")).alias("share"))
+
+
 def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.7,
                   tolerance: float = 1e-3) -> DataFrame:
     """(host, kind, score): personalised PageRank of each kind of seed.
 
     ``seeds`` has host, kind (``trust`` or ``distrust``) and weight, which
     sum to 1 for each kind.  After k steps at most damping^k of the total
-    score is still missing, so the number of steps follows from ``tolerance``.
+    score is still missing.  Steps go on until that is within ``tolerance``, and
+    in the last four no host gained a score of either kind and no host's
+    share of distrust changed by more than ``tolerance``.
     """
     both = (links.select(F.lit("trust").alias("kind"), "src", "dst")
             .union(links.select(F.lit("distrust"), "dst", "src")))
@@ -72,14 +80,21 @@ def spread_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.7,
     edges = checkpointed(both.join(degree, ["kind", "src"])
                          .select("kind", F.col("src").alias("host"), "dst", (damping / F.col("n")).alias("share")))
     start = checkpointed(seeds.select("host", "kind", (F.col("weight") * (1 - damping)).alias("score")))
-    scores = start
-    for step in range(1, math.ceil(math.log(tolerance) / math.log(damping)) + 1):
+    scores = last = start
+    for step in count(1):
         passed = (edges.join(scores, ["kind", "host"])
                   .select(F.col("dst").alias("host"), "kind", (F.col("score") * F.col("share")).alias("score")))
         scores = passed.union(start).groupBy("host", "kind").agg(F.sum("score").alias("score"))
         if step % 4 == 0:
             scores = checkpointed(scores)
-    return checkpointed(scores)
+            if damping ** step <= tolerance:
+                before = _shares(last).toDF("host", "kinds_before", "share_before")
+                moved = _shares(scores).join(before, "host", "left").where(
+                    ~F.col("kinds").eqNullSafe(F.col("kinds_before"))
+                    | (F.abs(F.col("share") - F.col("share_before")) > tolerance))
+                if moved.isEmpty():
+                    return scores
+            last = scores
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url", html: str = "html",

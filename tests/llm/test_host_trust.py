@@ -57,6 +57,13 @@ def test_links_carry_trust_and_distrust(spark):
     assert {h for h, v in got.items() if v == "block"} == {"evil.com", "bad.net", "m.bad.net", "worse.net"}
 
 
+def test_distrust_reaches_far_hosts(spark):
+    """Made-up sites: each links to the one before, and the first to a blocked one."""
+    rows = [(i, f"http://site{i}.net/", f'<a href="http://{f"site{i - 1}.net" if i else "evil.com"}/">') for i in range(30)]
+    pages = spark.createDataFrame([*rows, (30, "http://evil.com/de/", "")], "page_id long, url string, html string")
+    assert {r.verdict for r in ht.judge_urls(pages, URL_RULES).collect()} == {"block"}
+
+
 def test_scores_equal_power_iteration(spark):
     rng = np.random.default_rng(2)
     edges = {(int(a), int(b)) for a, b in rng.integers(0, 12, (40, 2)) if a != b}
