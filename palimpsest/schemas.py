@@ -1,5 +1,7 @@
 """Declared schemas of the master tables.  Jobs never infer schemas."""
 
+import json
+
 from pyspark.sql import types as T
 
 CONTRIBUTOR = T.StructType([
@@ -42,8 +44,41 @@ LINK = T.StructType([
     T.StructField("pl_from_namespace", T.LongType()),
 ])
 
-# Partition columns of every master table.
-LAKE_PARTITIONS = ["wiki", "dump"]
+
+
+def _optional(kind: str) -> list[str]:
+    return ["null", kind]
+
+
+# The masters' Avro schemas: a field that isn't optional must have a value.
+HISTORY_AVRO = json.dumps({
+    "type": "record", "name": "History", "fields": [
+        {"name": "p_title", "type": "string"},
+        {"name": "p_namespace", "type": "long"},
+        {"name": "p_id", "type": "long"},
+        {"name": "p_revisions", "type": {"type": "array", "items": {
+            "type": "record", "name": "revision", "fields": [
+                {"name": "r_id", "type": "long"},
+                {"name": "r_parent_id", "type": _optional("long")},
+                {"name": "r_timestamp", "type": "string"},
+                {"name": "r_contributor", "type": {"type": "record", "name": "Contribution", "fields": [
+                    {"name": "r_username", "type": _optional("string")},
+                    {"name": "r_contributor_id", "type": _optional("long")},
+                    {"name": "r_contributor_ip", "type": _optional("string")}]}},
+                {"name": "r_minor", "type": _optional("string")},
+                {"name": "r_comment", "type": _optional("string")},
+                {"name": "r_model", "type": _optional("string")},
+                {"name": "r_format", "type": _optional("string")},
+                {"name": "r_text", "type": {"type": "record", "name": "Text", "fields": [
+                    {"name": "r_text_id", "type": _optional("long")},
+                    {"name": "r_text_bytes", "type": _optional("long")}]}},
+                {"name": "r_sha1", "type": _optional("string")}]}}}]})
+LINK_AVRO = json.dumps({
+    "type": "record", "name": "pagelink", "fields": [
+        {"name": "pl_from", "type": "long"},
+        {"name": "pl_namespace", "type": "long"},
+        {"name": "pl_title", "type": "string"},
+        {"name": "pl_from_namespace", "type": "long"}]})
 
 
 def with_partitions(schema: T.StructType) -> T.StructType:

@@ -71,7 +71,9 @@ def read_fragments(spark: SparkSession, path: str) -> DataFrame:
     ends = F.instr(body, "</page>")
     page = F.concat(F.lit("<page>"),
                     F.when(ends > 0, F.substring(body, 1, ends + len("</page>") - 1)).otherwise(body))
-    return (raw.where(~body.contains("<mediawiki"))
+    # What precedes the first page: the header, or nothing but white space.
+    before = body.rlike(r"^\s*(<\?xml[^>]*>\s*)?<mediawiki[\s>]") | body.rlike(r"^\s*$")
+    return (raw.where(~before)
             .select(F.lit(None).cast("long").alias("chunk_id"), "file",
                     F.lit(None).cast("long").alias("seq"), page.alias("xml")))
 
@@ -80,9 +82,14 @@ def _is_int(c: Column) -> Column:
     return c.isNull() | c.try_cast("long").isNotNull()
 
 
-def classify(fragments: DataFrame) -> DataFrame:
+def classify(fragments: DataFrame, complete: bool = False) -> DataFrame:
     """Add ``kind`` (header, footer, page), ``p`` (the parsed page) and
-    ``reason`` (null, 'malformed' or 'bad_integer') to raw fragments."""
+    ``reason`` (null, 'malformed' or 'bad_integer') to raw fragments.
+
+    With ``complete``, pages without a title and pages with a revision without
+    a timestamp are refused too ('missing_text'), as the Avro master
+    requires both.
+    """
     xml = F.col("xml")
     header = xml.rlike(r"^\s*<mediawiki[\s>]")
     footer = xml.rlike(r"^\s*</mediawiki>\s*$")
@@ -107,6 +114,9 @@ def classify(fragments: DataFrame) -> DataFrame:
     reason = (F.when(F.col("kind") != "page", F.lit(None).cast("string"))
               .when(malformed, "malformed")
               .when(~integers_ok, "bad_integer"))
+    if complete:
+        untimed = F.exists(p["revision"], lambda r: _text(r["timestamp"]).isNull())
+        reason = reason.when(p["title"].isNull() | F.coalesce(untimed, F.lit(False)), "missing_text")
     return parsed.withColumn("reason", reason)
 
 
@@ -142,35 +152,48 @@ def _revision(r) -> Column:
         _text(r["sha1"]).alias("r_sha1"))
 
 
-def page_rows(classified: DataFrame) -> DataFrame:
-    """History master rows from accepted page fragments (copies kept)."""
+def outcomes(classified: DataFrame) -> DataFrame:
+    """Every page fragment as its history row in ``page``, or with the reason why it has none.
+
+    The raw text isn't kept, so this is what a job stores that needs both.
+    """
     p = F.col("p")
     empty = F.array().cast(T.ArrayType(schemas.REVISION))
     revisions = F.coalesce(F.transform(p["revision"], _revision).cast(T.ArrayType(schemas.REVISION)), empty)
-    return (classified.where((F.col("kind") == "page") & F.col("reason").isNull())
-            .select(p["title"].alias("p_title"),
+    page = F.struct(p["title"].alias("p_title"),
                     p["ns"].try_cast("long").alias("p_namespace"),
                     p["id"].try_cast("long").alias("p_id"),
-                    revisions.alias("p_revisions"),
+                    revisions.alias("p_revisions"))
+    return (classified.where(F.col("kind") == "page")
+            .select("chunk_id", "file", "seq", "reason", F.when(F.col("reason").isNull(), page).alias("page"),
                     wiki_of("file").alias("wiki"), dump_of("file").alias("dump")))
 
 
-def rejects(classified: DataFrame) -> DataFrame:
+def accepted(outcomes: DataFrame) -> DataFrame:
+    """History master rows of the pages without fault (copies kept)."""
+    return outcomes.where(F.col("reason").isNull()).select("page.*", "wiki", "dump")
+
+
+def rejected(outcomes: DataFrame) -> DataFrame:
     """(chunk_id, file, seq, reason, wiki, dump) of fragments that cannot
     become pages."""
-    return (classified.where(F.col("reason").isNotNull())
-            .select("chunk_id", "file", "seq", "reason",
-                    wiki_of("file").alias("wiki"), dump_of("file").alias("dump")))
+    return (outcomes.where(F.col("reason").isNotNull())
+            .select("chunk_id", "file", "seq", "reason", "wiki", "dump"))
+
+
+def page_rows(classified: DataFrame) -> DataFrame:
+    """History master rows from accepted page fragments (copies kept)."""
+    return accepted(outcomes(classified))
 
 
-def redirects(classified: DataFrame) -> DataFrame:
-    """(wiki, dump, p_id, p_title, target) of accepted pages declaring a
-    redirect; a fragment repeated verbatim in any file of the dump counts once."""
+def titles(classified: DataFrame) -> DataFrame:
+    """(wiki, dump, p_id, p_title, target, fragment) of accepted pages.
+
+    ``target`` is the title that the page redirects to, if any; ``fragment`` is
+    a digest of the page's raw text, equal for pages repeated verbatim.
+    """
     p = F.col("p")
     return (classified.where((F.col("kind") == "page") & F.col("reason").isNull())
-            .where(p["redirect"].isNotNull() & p["redirect"]["_title"].isNotNull())
-            .select(wiki_of("file").alias("wiki"), dump_of("file").alias("dump"), "xml", "p")
-            .dropDuplicates(["wiki", "dump", "xml"])
-            .select("wiki", "dump",
+            .select(wiki_of("file").alias("wiki"), dump_of("file").alias("dump"),
                     p["id"].try_cast("long").alias("p_id"), p["title"].alias("p_title"),
-                    p["redirect"]["_title"].alias("target")))
+                    p["redirect"]["_title"].alias("target"), F.sha2("xml", 256).alias("fragment")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import re
 
-from palimpsest.plans import history_stats, topic
+from palimpsest.plans import history_stats, topic, topic_stages
 from tests.conftest import data_dir
 
 
@@ -57,3 +57,11 @@ def test_copies_of_pages_go_without_moving_revisions(spark):
         blocks = plan(job(spark, data_dir("sf0.001"))).split("\n\n")
         moved = [b for b in blocks if re.match(r"\(\d+\) Exchange", b.strip())]
         assert not [b for b in moved if "revs" in b or "p_revisions" in b]
+
+
+def test_topic_stages_do_not_move_revisions(spark):
+    for job in (topic_stages.outgoing_pages, topic_stages.incoming_pages, topic_stages.topic_pages,
+                topic_stages.topic_revisions):
+        blocks = plan(job(spark, data_dir("sf0.001"))).split("\n\n")
+        moved = [b for b in blocks if re.match(r"\(\d+\) (Broadcast)?Exchange", b.strip())]
+        assert not [b for b in moved if "p_revisions" in b or "contributors" in b]
