@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palimpsest.llm import (decontaminate, host_trust, license_scan, personal_data, quality_rules,
-                            shard_table, simhash_dedup, source_mix, token_shards, warc_archive)
+                            shard_table, simhash_dedup, source_mix, token_counts, token_shards, warc_archive)
 from palimpsest.llm.license_templates import TEMPLATES
 
 # Longest fitting rule wins; a rule holds for its host and all subdomains.
@@ -21,6 +21,7 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
              ("allow", "com/fr/"), ("block", "com/de/")]
 TOKENIZER = "word_bpe_49k.json"  # in the folder that TOKENIZER_DIR names
 END_ID = 2
+CONTEXT = 2048  # tokens that a model reads at once
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -74,6 +75,15 @@ def token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = No
     return token_shards.read_documents(shards)
 
 
+def document_tokens(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is too long for a model's context."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    docs = _table(spark, base_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count("text", path).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
 def license_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence texts in the documents, with coverage and place."""
     return license_scan.scan(_table(spark, base_dir, "documents"), TEMPLATES)
