@@ -63,9 +63,9 @@ def warc_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Slot and shard of every document."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", "source", "n_chars")
-    return shard_table.place(docs, "doc_id", SHARDS)
+    """Write every document to its shard; slot and shard of each as the shards hold them."""
+    held = shard_table.write_shards(_table(spark, base_dir, "documents"), "doc_id", SHARDS)
+    return held.select("doc_id", "source", "n_chars", "slot", "shard")
 
 
 def token_ids(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

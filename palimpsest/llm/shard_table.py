@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palimpsest.session import fresh_dir
+
 SLOTS = 65_537
 
 
@@ -40,11 +42,24 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> np.ndarray:
 def place(df: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> DataFrame:
     """``df`` with the columns slot and shard.
 
-    Rows of equal keys share a shard, rows without a key too.  Columns of
-    ``df`` with these names are replaced.
+    Rows of equal keys share a shard; rows without a key are spread by their
+    other values.  Columns of ``df`` with these names are replaced.
     """
+    df = df.drop("slot", "shard")
     table = df.sparkSession.createDataFrame(
         [(i, shards[s]) for i, s in enumerate(lookup_table(shards, slots).tolist())], "slot int, shard string")
-    return (df.drop("slot", "shard").withColumn("slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
-            .join(F.broadcast(table), "slot").select(*[c for c in df.columns if c not in ("slot", "shard")],
-                                                     "slot", "shard"))
+    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key)).otherwise(F.xxhash64(*df.columns))
+    return (df.withColumn("slot", F.pmod(hashed, F.lit(slots)).cast("int"))
+            .join(F.broadcast(table), "slot").select(*df.columns, "slot", "shard"))
+
+
+def write_shards(df: DataFrame, key: str, shards: list[str], slots: int = SLOTS) -> DataFrame:
+    """Write whole rows to a folder for each shard, and the rows as the shards hold them.
+
+    Spark divides large shards among several tasks, each with a file of its own,
+    and gives small ones to one task.
+    """
+    placed = place(df, key, shards, slots)
+    path = fresh_dir(df.sparkSession, "llm", "shards")
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return df.sparkSession.read.schema(placed.schema).parquet(path)
