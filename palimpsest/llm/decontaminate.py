@@ -10,12 +10,15 @@ most a fifth of n.  Edit distance is searched by way of Hamming distance:
 * Each of many repetitions samples a few steps.  A window and an item are a
   candidate where they agree on all sampled steps of some repetition.  The
   number of repetitions is raised until edited copies of the items themselves
-  are found at the target recall.
+  are found at the target recall, for short and long items alike.  Walks drift
+  apart as items grow; items of lengths that need too many repetitions
+  are compared with every window instead.
 * The exact edit distance decides on every candidate.
 
 Windows are as long as the items.  An item with at most d edits keeps a run
 of (n - d) / (d + 1) words in a row, so windows are only cut where the
-text has such a run of an item's words; no match is lost by that.
+text has such a run of an item's words; no match is lost by that.  Items of fewer
+than five words can't have an edit, so they are looked up as they are.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from palimpsest.llm.words import plain_words
 
 MIN_WORDS = 5
+REPETITIONS = 100  # beyond them comparing all windows costs less
+_SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 ITEM_BLOCK = 10_000
 
 
@@ -64,6 +69,10 @@ class Finder:
     def __init__(self, items: list[tuple], similarity: float = 0.8, recall: float = 0.99,
                  sampled: int = 4, seed: int = 1):
         texts = [(name, plain_words(text)) for name, text in items]
+        self.short: dict[tuple, list] = {}
+        for name, words in texts:
+            if 0 < len(words) < MIN_WORDS:
+                self.short.setdefault(tuple(words), []).append(name)
         texts = [(name, t) for name, t in texts if len(t) >= MIN_WORDS]
         self.names = [name for name, _ in texts]
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for _, t in texts for w in t}), 1)}
@@ -82,8 +91,6 @@ class Finder:
         self.keys, self.key_item, self.key_place = (x[order] for x in (self.keys, self.key_item, self.key_place))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.keys >> np.uint64(42)] = True
-        self.steps = 2 * max(map(len, self.items))
-        self.move = rng.integers(0, 2, (0, self.steps, len(self.vocabulary) + 1), dtype=np.int8)
         self.sampled, self.draws, self.tables = sampled, np.zeros((0, sampled)), []
         self._repeat_until(recall, rng)
 
@@ -99,21 +106,31 @@ class Finder:
         """Hash of the sampled steps of the walk over every window."""
         want = (self.draws[repeat][:, None] * 2 * size).astype(np.int64)
         code, at, end = size.astype(np.uint64), start.copy(), start + size
+        spread = ids.astype(np.uint64) * _SPREAD[0]
         for step in range(int(want.max()) + 1 if len(start) else 0):
-            word = np.where(at < end, ids[np.minimum(at, len(ids) - 1)], 0)
+            word = np.where(at < end, spread[np.minimum(at, len(ids) - 1)], np.uint64(0))
             for hit in want == step:
                 if hit.any():
-                    code[hit] = (code[hit] ^ (word[hit] + 1).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                    code[hit] = (code[hit] ^ word[hit] + np.uint64(1)) * _SPREAD[0]
                     code[hit] ^= code[hit] >> np.uint64(31)
-            at += self.move[repeat, step, word]
+            # Whether to move on is one bit of a hash of repetition, step and word.
+            turn = np.uint64((repeat << 32 | step + 1) * 0xC2B2AE3D27D4EB4F & (1 << 64) - 1)
+            word ^= turn
+            word ^= word >> np.uint64(32)
+            at += (word * _SPREAD[1] >> np.uint64(63)).astype(np.int64)
         return code
 
     def _repeat_until(self, recall: float, rng) -> None:
-        """Add repetitions until they find ``recall`` of edited item copies."""
+        """Add repetitions until they find ``recall`` of edited item copies of every length.
+
+        Lengths count together up to each power of two.  Items of a length that
+        REPETITIONS don't suffice for are marked in ``every``.
+        """
         flat = np.concatenate(self.items)
         sizes = np.array([len(t) for t in self.items])
         starts = np.cumsum(sizes) - sizes
-        trial = rng.choice(len(self.items), 400)
+        octave = np.log2(sizes).astype(int)
+        trial = np.concatenate([rng.choice(np.flatnonzero(octave == o), 300) for o in np.unique(octave)])
         copies = []
         for i in trial:
             copy = self.items[i].tolist()
@@ -128,8 +145,8 @@ class Finder:
         copy_of = np.searchsorted(ends, np.maximum(start, 0) + sizes[item] // 2, side="right").clip(max=len(trial) - 1)
         own = trial[copy_of] == item
         start, item, copy_of = start[own], item[own], copy_of[own]
-        while found.mean() < recall and len(self.tables) < 400:
-            self.move = np.concatenate([self.move, rng.integers(0, 2, (1, *self.move.shape[1:]), dtype=np.int8)])
+        short = lambda: [o for o in np.unique(octave) if found[octave[trial] == o].mean() < recall]
+        while short() and len(self.tables) < REPETITIONS:
             self.draws = np.concatenate([self.draws, rng.random((1, self.sampled))])
             r = len(self.tables)
             codes = self._codes(r, flat, starts, sizes)
@@ -137,6 +154,7 @@ class Finder:
             self.tables.append((codes[order], order))
             same = self._codes(r, text, start, sizes[item]) == codes[item]
             found[copy_of[same]] = True
+        self.every = np.isin(octave, short())
 
     def _windows(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(start, item of that size) of windows around runs of an item's words."""
@@ -155,6 +173,20 @@ class Finder:
     def __call__(self, texts: list[str | None]) -> list[tuple]:
         """(index of the text, item name, distance, first word) of all matches,
         the nearest passage for each text and item."""
+        return sorted(self._copies(texts) + self.near(texts), key=lambda m: m[0])
+
+    def _copies(self, texts: list[str | None]) -> list[tuple]:
+        """First places of the short items."""
+        found = {}
+        for n in {len(words) for words in self.short}:
+            for row, text in enumerate(texts):
+                words = plain_words(text)
+                for at, part in enumerate(zip(*(words[i:] for i in range(n)))):
+                    if part in self.short:
+                        found.setdefault((row, part), at)
+        return [(row, name, 0, at) for (row, part), at in found.items() for name in self.short[part]]
+
+    def near(self, texts: list[str | None]) -> list[tuple]:
         if not self.items:
             return []
         get, parts, gap = self.vocabulary.get, [], [0] * self.run
@@ -168,7 +200,8 @@ class Finder:
         sizes = np.array([len(t) for t in self.items])
         # A window may begin before the text where its first words are missing.
         place = np.unique(np.stack([np.maximum(start, 0), sizes[item]]), axis=1)
-        pairs = set()
+        whole = self.every[item]
+        pairs = set(zip(np.maximum(start[whole], 0).tolist(), item[whole].tolist()))
         for r, (codes, order) in enumerate(self.tables):
             code = self._codes(r, ids, *place)
             lo, hi = np.searchsorted(codes, code), np.searchsorted(codes, code, side="right")
@@ -196,9 +229,9 @@ def _finders(spark, benchmark: DataFrame, **settings) -> Iterator:
 def matches(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """(doc_id, item_id, n_edits, first_word) of every passage found.
 
-    Null texts and items have no words; items of fewer than five words can't
-    be told from ordinary prose and are left out.  Repeated rows are reported
-    each time.
+    Null texts and items have no words and match nothing.  Items of fewer than five
+    words are found where they stand unchanged.  Repeated rows are reported each
+    time.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -226,7 +259,11 @@ def matches(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
 
 
 def without_matches(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` in which no passage is found, with all their columns."""
+    """The rows of ``docs`` in which no passage is found, with all their columns.
+
+    Items of fewer than five words can't be told from ordinary prose, so a
+    document isn't dropped for them.
+    """
     place = docs.columns.index("text")
 
     def keep(finder):
@@ -235,7 +272,7 @@ def without_matches(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFr
                 for at in range(0, len(batch), 5000):
                     part = batch.slice(at, 5000)
                     clean = np.ones(len(part), bool)
-                    clean[[m[0] for m in finder.value(part.column(place).to_pylist())]] = False
+                    clean[[m[0] for m in finder.value.near(part.column(place).to_pylist())]] = False
                     yield part.filter(pa.array(clean))
         return run
 

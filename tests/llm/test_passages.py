@@ -64,6 +64,9 @@ def test_passages_are_found(spark):
     expected = planted | {(None, 0), (1002, 1)}
     assert len(found & expected) >= 0.98 * len(expected)
     texts, names = dict((r[0], r[1]) for r in rows), dict(items)
+    short = {(d, i) for d, i in found if i == 502}
+    assert short == {(d, 502) for d, text in texts.items() if re.search(r"\bthe of\b", " ".join(map(bytes.decode, dc.plain_words(text))))}
+    found -= short
     for d, i in found - {(None, 0)}:
         item, text = dc.plain_words(names[i]), dc.plain_words(texts[d])
         assert nearest(item, text) <= len(item) // 5
@@ -75,6 +78,18 @@ def test_passages_are_found(spark):
     assert dc.without_matches(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_recall_at_every_length():
+    """Made-up items of 5 to 400 words, each with a fifth of its words edited."""
+    rng = random.Random(8)
+    vocabulary = ["the", "of", "and", "in"] * 40 + [f"w{i}" for i in range(900)]
+    sizes = [n for n in (6, 16, 40, 150, 400) for _ in range(15)]
+    items = [(i, " ".join(rng.choices(vocabulary, k=n))) for i, n in enumerate(sizes)]
+    finder = dc.Finder(items)
+    found = {m[:2] for m in finder([" ".join(["x"] + edited(t.split(), n // 5, rng)) for (_, t), n in zip(items, sizes)])}
+    missed = [sizes[i] for i in range(len(items)) if (i, i) not in found]
+    assert len(missed) <= 2
+
+
 def test_alignment_is_increasing():
     rng = random.Random(5)
     for _ in range(200):
@@ -137,3 +152,11 @@ def test_shard_table(spark):
     placed = shard_table.place(rows, "doc_id", names, 5003).collect()
     assert len(placed) == 142 and len({(r.doc_id, r.shard) for r in placed}) == 71
     assert all(names[table[r.slot]] == r.shard for r in placed)
+    held = shard_table.write_shards(rows, "doc_id", names, 5003)
+    assert sorted(map(str, held.collect())) == sorted(map(str, placed))
+
+
+def test_rows_without_a_key_are_spread(spark):
+    rows = spark.range(900).selectExpr("CAST(NULL AS LONG) AS doc_id", "id AS n")
+    counts = shard_table.place(rows, "doc_id", ["a", "b", "c"], 5003).groupBy("shard").count().collect()
+    assert len(counts) == 3 and min(r["count"] for r in counts) > 200
