@@ -151,12 +151,16 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
 
     ``labels`` has doc_id and quality (1 good, 0 bad).  A document without a
     label, id or language is judged like any other; documents without a
-    language form one stratum.  Repeated rows are judged alike.
+    language form one stratum.  Repeated rows are judged alike.  For the cutoffs a
+    labelled doc_id counts once, and so do copies of one text.
     """
     scored = stored(with_signals(docs), "quality")
     known = labels.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    cutoffs = certified_cutoffs(scored.select("doc_id", stratum, "base_failed", *CUTOFFS)
-                                .join(known, "doc_id"), stratum)
+    row = F.struct(F.xxhash64("text").alias("copy"), F.col(stratum), "base_failed", *CUTOFFS)
+    labelled = (scored.select("doc_id", row.alias("row")).join(known, "doc_id")
+                .groupBy("doc_id").agg(F.min("row").alias("row"), F.min("good").alias("good"))
+                .groupBy("row").agg(F.min("good").alias("good")).select("row.*", "good"))
+    cutoffs = certified_cutoffs(labelled, stratum)
     above = F.lit(False)
     for name in CUTOFFS:
         above = above | F.coalesce(F.col(name) > F.col(f"max_{name}"), F.lit(False))

@@ -72,3 +72,12 @@ def test_judge_keeps_every_row(spark):
     found = sorted((str(r.doc_id), r.kept) for r in qr.judge(docs, labels).collect())
     assert found == [("1", True), ("1", True), ("2", False), ("None", True)]
     assert qr.judge(docs.limit(0), labels).count() == 0
+
+
+def test_copies_of_a_labelled_document_count_once(spark):
+    """Made-up texts: one good document 3000 times over, and bad ones full of symbols."""
+    text = lambda i, mark: " ".join(f"w{i}x{j}{mark}" for j in range(60))
+    rows = [(1, text(1, ""))] * 3000 + [(i, text(0, "")) for i in range(5000, 8000)] + [(i, text(i, "##")) for i in range(10, 60)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "int(doc_id = 1 or doc_id >= 5000) AS quality").distinct()
+    assert qr.judge(docs, labels).where("not kept").isEmpty()
