@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from palimpsest.operators.graph import connected_components
-from palimpsest.operators.sizing import checkpointed
+from palimpsest.operators.sizing import broadcast_if_small, checkpointed
 
 _LANES = np.arange(8, dtype=np.uint64)
 _ONES = np.uint64(0x0101010101010101)
@@ -209,17 +209,28 @@ def components(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFram
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each component, that of the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without doc_id stay only
-    where no row of their component has one, one for each fingerprint.
+    Rows that repeat a doc_id with the same fingerprint count as one.  Where
+    different texts share a doc_id, each is judged by itself, so none is lost for a
+    copy of another.  Rows without doc_id stay only where no row of their component
+    has one, one for each fingerprint.
     """
     found = components(docs, shingle, max_bits)
-    stay = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    stay = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id", "fingerprint").distinct()
+    shared = checkpointed(found.where("doc_id is not null").groupBy("doc_id")
+                          .agg(F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
+                          .where("a != b").select("doc_id"))
+    plain = stay.join(broadcast_if_small(shared), "doc_id", "left_anti") if not shared.isEmpty() else stay
+    kept = docs.join(plain, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    signed = F.udf(lambda t: fingerprint(t, shingle) - ((fingerprint(t, shingle) >> 63) << 64), "long")
+
+    def matching(rows, marks, keys):
+        return (rows.withColumn("_mark", signed("text")).dropDuplicates(keys)
+                .join(marks.withColumnRenamed("fingerprint", "_mark"), keys, "left_semi").select(docs.columns))
+
+    if not shared.isEmpty():
+        kept = kept.unionByName(matching(docs.join(shared, "doc_id", "left_semi"), stay, ["doc_id", "_mark"]))
     nameless = docs.where(F.col("doc_id").isNull())
-    if nameless.isEmpty():
-        return named
-    lone = found.where("doc_id is null and component_id is null").select("fingerprint").distinct()
-    marked = F.udf(lambda t: fingerprint(t, shingle) - ((fingerprint(t, shingle) >> 63) << 64), "long")
-    return named.unionByName(
-        nameless.withColumn("_mark", marked("text")).dropDuplicates(["_mark"])
-        .join(lone.withColumnRenamed("fingerprint", "_mark"), "_mark", "left_semi").drop("_mark"))
+    if not nameless.isEmpty():
+        lone = found.where("doc_id is null and component_id is null").select("fingerprint").distinct()
+        kept = kept.unionByName(matching(nameless, lone, ["_mark"]))
+    return kept

@@ -79,3 +79,11 @@ def test_components_and_kept_documents(spark):
     assert kept == ["b", "d", "f", "h"]
     assert sd.components(docs.limit(0)).count() == 0
     assert sd.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_unique_text_stays_where_ids_repeat(spark):
+    """Made-up rows: id 5 has a copy of row 3, a unique text twice, and another one."""
+    text = lambda k: " ".join(f"{k}{i}" for i in range(80))
+    rows = [(3, text("a"), 1), (5, text("a"), 2), (5, text("b"), 3), (5, text("b"), 4), (5, text("c"), 5), (6, text("d"), 6)]
+    kept = sd.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, fingerprint int"))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, text("a")), (5, text("b")), (5, text("c")), (6, text("d"))]
