@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palimpsest.operators.sizing import checkpointed
+from palimpsest.operators.sizing import checkpointed, written
 
 
 
@@ -188,50 +188,64 @@ def _extrapolated(iterates: list[DataFrame], teleport: float) -> DataFrame:
     return three.select("p_id", F.when(ok, vc + d2 * ratio / (1 - ratio)).otherwise(vc).alias("y"))
 
 
-def label_propagation(nodes: DataFrame, edges: DataFrame, rounds: int = 10,
-                      weight_col: str | None = None) -> DataFrame:
-    """(p_id, label): synchronous label propagation on an undirected graph.
-
-    Every node starts with its own id.  In each round it adopts the label
-    with the largest total vote among its neighbours' labels and its own
-    current label (which votes like one neighbour).  Ties go to the label
-    with the smallest hash for the round rather than the smallest id, so no
-    single id floods the graph.  Stops after ``rounds`` or when nothing
-    changes.
-    """
-    w = F.col(weight_col) if weight_col else F.lit(1.0)
-    one_way = edges.select("src", "dst", w.alias("w"))
-    both = partitioned_edges(one_way.unionByName(
-        one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")))
-    labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
-    for step in range(rounds):
-        current = labels.select(F.col("p_id").alias("src"), "label").hint("shuffle_hash")
-        votes = (both.join(current, "src")
-                 .select(F.col("dst").alias("p_id"), "label", "w")
-                 .unionByName(labels.select("p_id", "label", F.lit(1.0).alias("w")))
-                 .groupBy("p_id", "label").agg(F.sum("w").alias("score")))
-        winners = best_label(votes, step).withColumnRenamed("label", "new")
-        updated = checkpointed(labels.join(winners, "p_id", "left")
-                               .select("p_id", F.coalesce("new", "label").alias("label"),
-                                       F.col("label").alias("old")))
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("p_id", "label")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels
+def modular_clusters(edges: DataFrame) -> DataFrame:
+    """(node, cluster): groups of nodes linked more closely than chance would have it.
 
+    ``edges`` has (src, dst, w) with positive weights, each pair of nodes in any
+    order and number.  Every node starts as a cluster, and clusters merge as long
+    as that raises modularity: the share of weight inside clusters beyond what the
+    clusters' total weights would give at random.
 
-def best_label(votes: DataFrame, salt: int, key: str = "p_id") -> DataFrame:
-    """(key, label) with the highest ``score`` per key; ties go to the
-    smallest hash of (label, salt), then the smallest label.
-
-    An aggregate (``max_by`` over an ordered struct), so a node with very
-    many neighbours is combined map-side instead of sorted in one task.
+    Each round, every cluster chooses the neighbour that it gains most with.  Where
+    two choose each other, the heavier one takes in the other, and with it all who
+    chose it and still gain when the rest of them has joined too.  So every merge
+    raises modularity, and as the pair with the largest gain of all always merges,
+    the rounds end.  A hub takes in many neighbours at once.  The graph of clusters
+    shrinks from round to round; only its total weight comes back to the driver.  A
+    cluster is named by one of its nodes.
     """
-    rank = F.struct(F.col("score"), (-F.xxhash64("label", F.lit(salt))).alias("h"),
-                    (-F.col("label")).alias("l"))
-    return votes.groupBy(key).agg(F.max_by("label", rank).alias("label"))
+    def ends(links):
+        """Each link from both sides; one inside a cluster has two ends there."""
+        return links.select(F.explode(F.array(F.struct(F.col("a").alias("c"), F.col("b").alias("other")),
+                                              F.struct(F.col("b").alias("c"), F.col("a").alias("other")))).alias("e"),
+                            "w").select("e.*", "w")
+
+    def summed(links):
+        return written(links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                            .agg(F.sum("w").alias("w")))
+
+    def renamed(rows, column, merged):
+        into = merged.select(F.col("c").alias(column), "head")
+        return rows.join(into, column, "left").withColumn(column, F.coalesce("head", column)).drop("head")
+
+    links = summed(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"), "w"))
+    clusters = ends(links).select(F.col("c").alias("node"), F.col("c").alias("cluster")).distinct()
+    total = links.agg(2 * F.sum("w")).first()[0]
+    while total:
+        weights = ends(links).groupBy("c").agg(F.sum("w").alias("k"))
+        near = ends(links.where(F.col("a") != F.col("b")))
+        for side in ("c", "other"):
+            near = near.join(weights.select(F.col("c").alias(side), F.col("k").alias(f"k_{side}")), side)
+        gain = F.col("w") - F.col("k_c") * F.col("k_other") / total
+        # Ties go by the pair, so that the best pair of all is each other's choice.
+        pair = F.xxhash64(F.least("c", "other"), F.greatest("c", "other"))
+        rank = F.struct(gain.alias("gain"), pair.alias("pair"), F.col("other").alias("other"))
+        best = written(near.where(gain > 0).groupBy("c").agg(
+            F.max_by(F.struct("other", "w", "k_c", "k_other"), rank).alias("x")).select("c", "x.*"))
+        if best.isEmpty():
+            break
+        heavier = (F.col("k_c") > F.col("k_other")) | ((F.col("k_c") == F.col("k_other")) & (F.col("c") < F.col("other")))
+        back = best.select(F.col("c").alias("partner"), F.col("other").alias("head"))
+        heads = best.where(heavier).select(F.col("c").alias("head"), F.col("other").alias("partner")).join(
+            back, ["head", "partner"])
+        joining = best.join(heads, F.col("other") == F.col("head"))
+        sums = joining.groupBy("head").agg(F.sum("k_c").alias("k_all"))
+        gains = F.col("w") > F.col("k_c") * (F.col("k_other") + F.col("k_all") - F.col("k_c")) / total
+        merged = written(joining.join(sums, "head").where((F.col("c") == F.col("partner")) | gains)
+                              .select("c", "head"))
+        clusters = written(renamed(clusters, "cluster", merged))
+        links = summed(renamed(renamed(links, "a", merged), "b", merged))
+    return clusters.select("node", "cluster")
 
 
 def follow_redirects(redirects: DataFrame) -> DataFrame:

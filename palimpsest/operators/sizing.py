@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from palimpsest.session import shared_root
+from palimpsest.session import fresh_dir, shared_root
 
 # About 40 bytes per row for the narrow key/weight tables this is used on.
 DEFAULT_MAX_ROWS = 1_000_000
@@ -40,6 +40,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back.
+
+    For loops whose rounds join what the round before left: a checkpoint hands
+    on what Spark knows of its order, which doubles in length with every round.
+    """
+    path = fresh_dir(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """``df`` spread over at least the cluster's default parallelism.
 

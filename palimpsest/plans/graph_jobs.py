@@ -61,39 +61,38 @@ def link_distance(spark: SparkSession, base_dir: str, start: int = 1, wiki: str
     return graph.bfs(seeds, edges).select("p_id", F.col("hops").alias("distance"))
 
 
-def topic_communities(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
-                      rounds: int = 10) -> DataFrame:
-    """Communities by label propagation over the undirected link graph.
+def topic_communities(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP) -> DataFrame:
+    """Communities of pages that link to each other more than to the rest.
 
     Returns (p_id, p_title, community, size); a community is named by its
-    smallest page id.
+    smallest page id.  Pages without links are communities of their own.
     """
-    history, nodes, edges = _graph(spark, base_dir, wiki, dump)
-    labels = graph.label_propagation(nodes, edges, rounds)
-    return _named_clusters(labels, distinct_pages(history), "community")
+    history, _, edges = _graph(spark, base_dir, wiki, dump)
+    clusters = graph.modular_clusters(edges.withColumn("w", F.lit(1.0)))
+    return _named_clusters(clusters.withColumnRenamed("node", "p_id"), distinct_pages(history), "community")
 
 
-def _named_clusters(labels: DataFrame, pages: DataFrame, name: str) -> DataFrame:
-    """Rename each cluster by its smallest page id and add its size."""
-    named = (labels.groupBy("label")
-             .agg(F.min("p_id").alias(name), F.count(F.lit(1)).alias("size")))
+def _named_clusters(clusters: DataFrame, pages: DataFrame, name: str) -> DataFrame:
+    """Every page with its cluster, named by its smallest page id, and the cluster's size."""
     titles = pages.groupBy("p_id").agg(F.min("p_title").alias("p_title"))
-    return (labels.join(named, "label").join(titles, "p_id")
-            .select("p_id", "p_title", name, "size"))
+    clusters = clusters.withColumnRenamed("cluster", "label")
+    named = (clusters.groupBy("label")
+             .agg(F.min("p_id").alias(name), F.count(F.lit(1)).alias("size")))
+    return (titles.join(clusters.join(named, "label"), "p_id", "left")
+            .select("p_id", "p_title", F.coalesce(name, "p_id").alias(name),
+                    F.coalesce("size", F.lit(1).cast("long")).alias("size")))
 
 
-def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
-                        rounds: int = 6) -> DataFrame:
+def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP) -> DataFrame:
     """Topic clusters of pages from title words, links and shared editors.
 
     Pages and their features -- title words, link targets (a page is also
-    a target of itself) and registered editors -- form a bipartite graph.
-    Each round has two half-steps: every feature takes the label most of
-    its pages carry, then every page takes the label with the largest
-    inverse-document-frequency weighted vote of its features.  Rare shared
-    features therefore pull pages together while common words, hub pages
-    and accounts editing everywhere weigh little.  No page pairs are ever
-    formed: a feature shared by many pages costs one edge per page.
+    a target of itself) and registered editors -- form a graph in which each
+    feature is linked to its pages, the more weakly the more pages it has.  Its
+    clusters hold pages with the features that bind them.  Rare shared features
+    pull pages together, while common words, hub pages and accounts editing
+    everywhere weigh little.  No page pairs are ever formed: a feature shared by
+    many pages costs one edge per page.
     Returns (p_id, p_title, cluster, size); a cluster is named by its
     smallest page id.
     """
@@ -107,27 +106,12 @@ def page_topic_clusters(spark: SparkSession, base_dir: str, wiki: str = WIKI, du
     editors = (revisions(history, ["user_id"]).where(F.col("user_id").isNotNull())
                .select("p_id", F.concat(F.lit("e:"), F.col("user_id").cast("string")).alias("f")))
     membership = words.unionByName(targets).unionByName(editors).distinct()
-    n_pages = nodes.count()
-    df = membership.groupBy("f").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= 2)
-    bip = checkpointed(membership.join(df, "f")
-                       .select("p_id", "f", F.log(F.lit(float(max(n_pages, 1))) / F.col("df")).alias("w"))
-                       .where(F.col("w") > 0))
-    labels = checkpointed(nodes.select("p_id", F.col("p_id").alias("label")))
-    for step in range(rounds):
-        feature_votes = (bip.join(labels, "p_id").groupBy("f", "label")
-                         .agg(F.count(F.lit(1)).cast("double").alias("score")))
-        feature_labels = graph.best_label(feature_votes, 2 * step, key="f")
-        page_votes = (bip.join(feature_labels, "f")
-                      .groupBy("p_id", "label").agg(F.sum("w").alias("score"))
-                      .unionByName(labels.select("p_id", "label", F.lit(0.0).alias("score"))))
-        page_votes = page_votes.groupBy("p_id", "label").agg(F.sum("score").alias("score"))
-        updated = checkpointed(labels.select("p_id", F.col("label").alias("old"))
-                               .join(graph.best_label(page_votes, 2 * step + 1), "p_id"))
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("p_id", "label")
-        if changed == 0:
-            break
-    return _named_clusters(labels, pages, "cluster")
+    sizes = membership.groupBy("f").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    page = F.concat(F.lit("="), F.col("p_id").cast("string"))
+    linked = membership.join(sizes, "f").select(page.alias("src"), F.col("f").alias("dst"), (1 / F.col("n")).alias("w"))
+    clusters = (graph.modular_clusters(linked).where(F.col("node").startswith("="))
+                .select(F.expr("substring(node, 2)").cast("long").alias("p_id"), "cluster"))
+    return _named_clusters(clusters, pages, "cluster")
 
 
 _EDGES_SQL = r"""

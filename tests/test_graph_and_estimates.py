@@ -4,11 +4,13 @@ their stated error bounds."""
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict, deque
 
 import numpy as np
 import pytest
 
+from palimpsest.operators.graph import modular_clusters
 from palimpsest.operators.links import resolved_edges
 from palimpsest.plans import approx, classifier, graph_jobs
 from palimpsest.sources import tables
@@ -109,6 +111,27 @@ def test_clusters_cover_every_page_once(spark, graph):
         assert all(r["size"] == sizes[r[col]] and r[col] <= r.p_id for r in rows)
 
 
+def test_planted_groups_are_found(spark):
+    """Made-up graph: five groups, a hub that everybody links to, and some links across."""
+    pick = random.Random(3)
+    edges = [(g * 100 + a, g * 100 + b) for g in range(5) for a in range(30) for b in range(a) if pick.random() < 0.3]
+    edges += [(pick.randrange(5) * 100 + pick.randrange(30), pick.randrange(5) * 100 + pick.randrange(30)) for _ in range(60)]
+    edges += [(g * 100 + a, 999) for g in range(5) for a in range(30)]
+    found = modular_clusters(spark.createDataFrame([(a, b, 1.0) for a, b in edges if a != b], "src long, dst long, w double"))
+    groups = defaultdict(set)
+    for node, cluster in found.collect():
+        groups[cluster].add(node)
+    assert len(groups) == 5
+    assert sorted(max(range(5), key=[n // 100 for n in g].count) for g in groups.values()) == list(range(5))
+    assert all(max([n // 100 for n in g].count(i) for i in range(5)) >= 28 for g in groups.values())
+
+
+@pytest.mark.parametrize("job", [graph_jobs.topic_communities, graph_jobs.page_topic_clusters])
+def test_no_cluster_swallows_the_wiki(spark, job):
+    sizes = [r.size for r in job(spark, data_dir("sf0.01")).collect()]
+    assert max(sizes) < len(sizes) / 2 and sum(1 / s for s in sizes) > 4
+
+
 def test_pagerank_refuses_a_damping_that_never_settles(spark):
     with pytest.raises(ValueError):
         graph_jobs.pagerank(spark, data_dir(BASE), damping=1.0)
