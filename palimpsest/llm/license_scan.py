@@ -61,6 +61,10 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+# Templates of fewer words are sentences and names, whose words must stand together.
+SHORT = 16
+
+
 class Scanner:
     """Finds copies of the templates in one text after another."""
 
@@ -83,7 +87,8 @@ class Scanner:
         Of the template's rarest words in the text, as many as may be missing
         and one more are looked up; one of them lies in any copy that covers
         enough, and a stretch around each of its places is aligned.  Words that
-        the template shares with its name may not be missing.
+        the template shares with its name may not be missing.  A short template
+        has at most one word in eight put in between its own.
         """
         text_words = words(text)
         have = self.vocabulary.intersection(text_words)
@@ -103,16 +108,22 @@ class Scanner:
                 looked += len(places[w])
                 if looked > spare:
                     break
-            done = None
+            short, done = len(t) < SHORT, None
+            longest = len(t) + (len(t) // 8 if short else 2 * slack)
             for s in sorted(starts):
-                if done is not None and s - done <= slack // 2:
+                if done is not None and s - done <= slack // 2 and not short:
                     continue
                 done = s
-                lo = max(0, s - slack)
-                pairs = align(text_words[lo:s + len(t) + slack], t)
-                if len(pairs) >= self.min_coverage * len(t) and named <= {t[j] for _, j in pairs}:
+                # Stray words nearby can draw a short alignment apart, so the exact stretch comes first.
+                for around in (0, slack) if short else (slack,):
+                    lo = max(0, s - around)
+                    pairs = align(text_words[lo:max(0, s + len(t) + around)], t)
+                    if len(pairs) < self.min_coverage * len(t) or not named <= {t[j] for _, j in pairs}:
+                        continue
                     first, last = lo + pairs[0][0], lo + pairs[-1][0]
-                    found.append((len(pairs), len(pairs) / len(t), first, last - first + 1, name))
+                    if last - first < longest:
+                        found.append((len(pairs), len(pairs) / len(t), first, last - first + 1, name))
+                        break
         out, taken = [], bytearray(len(text_words))
         for _, coverage, first, size, name in sorted(found, key=lambda m: (-m[0], -m[1], m[2], m[4])):
             if 2 * sum(taken[first:first + size]) <= size:

@@ -95,3 +95,16 @@ applications, and to alter it and redistribute it freely, subject to the followi
     "EPL-2.0": """This program and the accompanying materials are made available under the terms of the
 Eclipse Public License 2.0""",
 }
+
+# Identifiers as they stand in the licence line of a source file.
+SPDX_IDENTIFIERS = """
+0BSD AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0
+CC0-1.0 EPL-2.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 LGPL-2.1-only
+LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later MIT MPL-2.0 Unlicense Zlib
+""".split()
+TEMPLATES |= {f"{name} (SPDX line)": f"SPDX-License-Identifier: {name}" for name in SPDX_IDENTIFIERS}
+
+# Short names, written apart or together.
+TEMPLATES |= {f"{kind}-{version} (short name{note})": f"{kind}{gap}v{version.removesuffix('.0')}"
+              for kind, version in [("GPL", "2.0"), ("GPL", "3.0"), ("LGPL", "2.1"), ("LGPL", "3.0"), ("AGPL", "3.0")]
+              for gap, note in [(" ", ""), ("", ", one word")]}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -125,6 +126,33 @@ def test_every_licence_is_told_from_the_others():
     assert not scanner("Released under the Example License.")
 
 
+def test_short_licence_texts_stand_together():
+    """Made-up sentences with the words of a licence line, and lines beside stray words."""
+    scanner = ls.Scanner(TEMPLATES, 0.8)
+    for text in ("All the rights reserved for women", "all of us have rights, all reserved", "the GPL and v3 of it",
+                 "SPDX is a License list with an Identifier for MIT"):
+        assert not scanner(text)
+    for text, name, first in [
+            ("all rights all rights reserved", "All rights reserved", 2), ("reserved. All, all rights reserved", "All rights reserved", 2),
+            ("under the GNU GPL v3", "GPL-3.0 (short name)", 3), ("a GPLv2 tool", "GPL-2.0 (short name, one word)", 1),
+            ("# SPDX-License-Identifier: MIT", "MIT (SPDX line)", 0),
+            ("// SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0-only (SPDX line)", 0),
+            ("Licensed under the well known Apache License, Version 2.0", "Apache-2.0 (statement)", 0)]:
+        expected = [] if "well known" in text else [(name, 1.0, first)]
+        assert [m[:3] for m in scanner(text)] == expected
+
+
+def test_alignment_of_distinct_words_is_longest():
+    """Where no word repeats, the aligned words are a longest common subsequence."""
+    rng = random.Random(9)
+    for _ in range(300):
+        text, template = (rng.sample(range(30), rng.randint(0, 25)) for _ in range(2))
+        row = [0] * (len(template) + 1)
+        for a in text:
+            row = list(accumulate(range(1, len(row)), lambda left, j: max(left, row[j], row[j - 1] + (a == template[j - 1])), initial=0))
+        assert len(ls.align(text, template)) == row[-1]
+
+
 def test_licence_lines_of_documents(spark):
     docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet")
     lines = {(r.doc_id, line) for r in docs.collect() for line in (r.text or "").split("\n")
