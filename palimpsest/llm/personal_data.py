@@ -17,8 +17,10 @@ are right.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
@@ -33,6 +35,7 @@ KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
 # The trees are fitted on at most this many examples, drawn by hash.
 MAX_EXAMPLES = 20_000
+PIECE = 50_000  # described spans that a task holds at once
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -93,13 +96,13 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 _CHAIN_PART = re.compile(r"[0-9]+")
 
 
-def inner_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+def inner_spans(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """(start, kind, end) of possible numbers inside longer runs of digits and separators.
 
     They begin and end with a group of digits and touch no strict find.  No
     number has more than 19 digits, so every group ends at most 19 of them.
     """
-    out, at = [], 0
+    at = 0
     for run in _NUMBER.finditer(text):
         groups: list[tuple[int, str]] = []
         for g in _GROUP.finditer(text, *run.span()):
@@ -117,12 +120,11 @@ def inner_spans(text: str, strict: list[tuple[int, int, int]]) -> list[tuple[int
                 if (start, g.end()) == run.span():
                     continue
                 if n == 4 and all(len(d) <= 3 and int(d) <= 255 for _, d in groups[-4:]):
-                    out.append((start, IP, g.end()))
+                    yield start, IP, g.end()
                 if len(digits) >= 13 and luhn(digits):
-                    out.append((start, CARD, g.end()))
+                    yield start, CARD, g.end()
                 if 7 <= len(digits) <= 15:
-                    out.append((start, PHONE, g.end()))
-    return out
+                    yield start, PHONE, g.end()
 
 
 def loose_spans(text: str) -> list[tuple[int, int, int]]:
@@ -164,58 +166,74 @@ _FOUND = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})
 _PROPOSED = pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32(), "features": pa.list_(pa.float64())})
 
 
-def scan_text(text: str | None) -> tuple[list[dict], list[dict], list[dict]]:
-    """Strict finds, proposals that overlap none of them, and examples to learn from."""
-    text = text or ""
+def scan_text(text: str) -> tuple[list[tuple[int, int, int]], Iterator[tuple[dict | None, dict | None]]]:
+    """Strict finds, and one by one (proposal, example to learn from), either may be None.
+
+    Proposals overlap no strict find.  A list of numbers can have millions of them.
+    """
     strict = strict_spans(text)
+    return strict, _described(text, strict)
+
+
+def _described(text: str, strict: list[tuple[int, int, int]]) -> Iterator[tuple[dict | None, dict | None]]:
     # Lists of numbers repeat a few formats; each is kept once.
     formats: dict[tuple, tuple] = {}
 
     def describe(kind, start, end, span=None):
         known = tuple(features(kind, span or text[start:end], text[max(0, start - 30):start], text[end:end + 1]))
+        if len(formats) >= PIECE:
+            formats.clear()
         return formats.setdefault(known, known)
 
-    examples = []
     for start, kind, end in strict:
         bare = {EMAIL: lambda s: s.replace("@", " [at] "), PHONE: lambda s: s[1:],
                 CARD: lambda s: re.sub("[ -]", ".", s), IP: lambda s: s}[kind](text[start:end])
-        examples += [{"at": start, "label": 1.0, "kind": kind, "features": describe(kind, start, end, s)}
-                     for s in (text[start:end], bare)]
-    proposed, at = [], 0
-    inner = set(inner_spans(text, strict))
-    for start, kind, end in sorted([*loose_spans(text), *inner]):
-        while at < len(strict) and strict[at][2] <= start:
-            at += 1
-        near = strict[at:bisect_left(strict, (end,))]
+        for s in (text[start:end], bare):
+            yield None, {"at": start, "label": 1.0, "kind": kind, "features": describe(kind, start, end, s)}
+    ends = list(accumulate((end for _, _, end in strict), max))
+    spans = chain(((s, False) for s in loose_spans(text)), ((s, True) for s in inner_spans(text, strict)))
+    for (start, kind, end), inner in spans:
+        near = strict[bisect_right(ends, start):bisect_left(strict, (end,))]
         known = describe(kind, start, end)
+        example = {"at": start, "label": 0.0, "kind": kind, "features": known}
         if not any(s < end and start < e for s, _, e in near):
-            proposed.append({"start": start, "kind": kind, "end": end, "features": known})
             # Lists of numbers are full of spans with as many digits as a phone number.
-            listed = (start, kind, end) in inner and text[start] not in "+("
+            listed = inner and text[start] not in "+("
             valid = (kind == PHONE and 10 <= known[5] <= 15 and known[6] >= 3 and not listed
                      or kind == CARD and known[5] >= 14 and luhn(re.sub("[^0-9]", "", text[start:end])))
-            if kind != EMAIL and not valid:
-                examples.append({"at": start, "label": 0.0, "kind": kind, "features": known})
+            yield ({"start": start, "kind": kind, "end": end, "features": known},
+                   example if kind != EMAIL and not valid else None)
         elif not any(k == kind and s < end and start < e for s, k, e in near):
-            examples.append({"at": start, "label": 0.0, "kind": kind, "features": known})
-    return [dict(zip(("start", "kind", "end"), s)) for s in strict], proposed, examples
+            yield None, example
+
+
+def _scanned(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+    places, strict, proposed, examples = zip(*found)
+    strict = [s and [dict(zip(("start", "kind", "end"), x)) for x in s] for s in strict]
+    ids = batch.select(["row", "doc_id"]).take(pa.array(places, pa.int64()))
+    return pa.RecordBatch.from_arrays(
+        [*ids.columns, pa.array(strict, pa.list_(_FOUND)), pa.array(proposed, pa.list_(_PROPOSED)),
+         pa.array(examples, pa.list_(_EXAMPLE))], ["row", "doc_id", "strict", "proposed", "examples"])
 
 
-def _scan(batches):
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scans of the texts.  One with very many spans takes several rows; ``strict`` is null after its first."""
     for batch in batches:
-        for at in range(0, len(batch), 2000):
-            ids, texts = batch.slice(at, 2000).columns
-            first, scans, size = 0, [], 0
-            for n, text in enumerate(texts.to_pylist(), 1):
-                scans.append(scan_text(text))
-                size += len(scans[-1][1])
-                if size > 50_000 or n == len(texts):
-                    strict, proposed, examples = zip(*scans)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.slice(first, len(scans)), pa.array(strict, pa.list_(_FOUND)),
-                         pa.array(proposed, pa.list_(_PROPOSED)), pa.array(examples, pa.list_(_EXAMPLE))],
-                        ["doc_id", "strict", "proposed", "examples"])
-                    first, scans, size = n, [], 0
+        found, size = [], 0
+        for place, text in enumerate(batch["text"]):
+            strict, spans = scan_text(text.as_py() or "")
+            found.append((place, strict, [], []))
+            for proposal, example in spans:
+                if size >= PIECE:
+                    yield _scanned(batch, found)
+                    found, size = [(place, None, [], [])], 0
+                if proposal:
+                    found[-1][2].append(proposal)
+                if example:
+                    found[-1][3].append(example)
+                size += 1
+        if found:
+            yield _scanned(batch, found)
 
 
 def _score(model, rows: DataFrame) -> DataFrame:
@@ -262,16 +280,16 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     exclusive; ``kind`` counts from 0 in ``KINDS``.  ``spans`` holds the
     strict ones and those that the trees add.  A null text has none.
     """
-    docs = docs.select("doc_id", F.col(text).alias("text"))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(text).alias("text"))
     span = "array<struct<start:int,kind:int,end:int>>"
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scans = stored(docs.mapInArrow(_scan, f"""doc_id {kind}, strict {span},
+    scans = stored(docs.mapInArrow(_scan, f"""row long, doc_id {kind}, strict {span},
         proposed array<struct<start:int,kind:int,end:int,features:array<double>>>,
-        examples array<struct<at:int,label:double,kind:int,features:array<double>>>""")
-        .withColumn("row", F.monotonically_increasing_id()), "personal_data")
+        examples array<struct<at:int,label:double,kind:int,features:array<double>>>"""), "personal_data")
+    texts = scans.where(F.col("strict").isNotNull())
     model, cutoffs = fit(scans.select("doc_id", F.inline("examples")))
     if not cutoffs:
-        return scans.select("doc_id", "strict", F.col("strict").alias("spans"))
+        return texts.select("doc_id", "strict", F.col("strict").alias("spans"))
     enough = F.lit(False)
     for k, p in cutoffs.items():
         enough = enough | ((F.col("kind") == k) & (F.col("p") >= p))
@@ -280,7 +298,7 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     added = (_score(model, scans.select("row", F.inline("proposed"))).where(enough).groupBy("row")
              .agg(F.sort_array(F.collect_list(likeliest), asc=False).alias("found"))
              .select("row", F.udf(apart, span, useArrow=False)("found").alias("added")))
-    return scans.join(added, "row", "left").select(
+    return texts.join(added, "row", "left").select(
         "doc_id", "strict", F.when(F.col("added").isNull(), F.col("strict"))
         .otherwise(F.sort_array(F.concat("strict", "added"))).alias("spans"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -48,7 +49,21 @@ def test_strict_spans_of_documents(spark):
 
 def test_long_runs_are_linear():
     for text in ("12345 " * 10**5, "a" * 10**6 + "@", "1" * 10**6, "1." * 10**6, "+1" + " " * 10**6, "@" * 10**5, "a@b" * 10**5):
-        pd.scan_text(text)
+        assert sum(1 for _ in pd.scan_text(text)[1]) < len(text)
+
+
+def test_long_lists_are_scanned_in_pieces(monkeypatch):
+    """A made-up list of digits comes in bounded rows that hold what one row would."""
+    text = "call +1 (212) 555-0100 or " + " ".join(str(i * i % 10) for i in range(3000))
+    batch = pa.RecordBatch.from_pydict({"row": [7, 8], "doc_id": [1, 2], "text": [text, None]})
+    whole = pa.Table.from_batches(pd._scan([batch])).to_pylist()
+    monkeypatch.setattr(pd, "PIECE", 500)
+    pieces = pa.Table.from_batches(pd._scan([batch])).to_pylist()
+    assert len(whole) == 2 and len(pieces) > 20
+    assert max(len(r["proposed"]) for r in pieces) <= 500
+    assert [r["row"] for r in pieces if r["strict"] is not None] == [7, 8]
+    for column in ("proposed", "examples"):
+        assert [x for r in pieces for x in r[column]] == whole[0][column]
 
 
 def test_trees_add_numbers_without_plus(spark):
