@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from palimpsest.functions.times import day, revision_time
 from palimpsest.operators.revisions import revisions
-from palimpsest.plans.common import active_bots
+from palimpsest.plans.common import active_bots, saved_model
 from palimpsest.sources import tables
 from palimpsest.sources.lake import lake_path
 
@@ -81,7 +81,7 @@ def bot_account_classifier(spark: SparkSession, base_dir: str, wiki: str = WIKI,
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=100),
     ])
     model = pipeline.fit(train.withColumn("label", F.col("label").cast("double")))
-    model.write().overwrite().save(lake_path(spark, "models/bot_account_classifier", lake_dir))
+    model = saved_model(model, lake_path(spark, "models/bot_account_classifier", lake_dir))
     return score_accounts(model, held_out)
 
 

@@ -9,6 +9,8 @@ from collections import defaultdict, deque
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from palimpsest.operators.graph import modular_clusters
 from palimpsest.operators.links import resolved_edges
@@ -203,3 +205,9 @@ def test_bot_classifier_separates_held_out_accounts(spark, scratch_dir):
     assert pos and neg
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc >= 0.85
+
+
+def test_bot_classifier_in_a_session_that_observed_metrics(spark, scratch_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scores = classifier.bot_account_classifier(spark, data_dir("sf0.01"), lake_dir=scratch_dir).collect()
+    assert scores and all(0 <= r.score <= 1 for r in scores)
