@@ -430,7 +430,8 @@ def revision_gaps(spark: SparkSession, base_dir: str, wiki: str = WIKI,
     secs = F.transform("revs", lambda x: F.unix_seconds(revision_time(x["r_timestamp"])))
     with_secs = pages.select("p_id", secs.alias("s")).where(F.size("s") >= 2)
     gaps = with_secs.select("p_id", F.sort_array(F.filter(
-        F.transform(F.slice("s", 2, F.size("s")), lambda x, i: x - F.element_at("s", i + 1)),
+        # Not by place in s: Spark may compute all of s again for every element that asks for it.
+        F.zip_with(F.slice("s", 2, F.size("s")), "s", lambda later, earlier: later - earlier),
         lambda g: g.isNotNull())).alias("g"))
     n = F.size("g")
     lower_mid = F.element_at("g", F.floor((n + 1) / 2).cast("int"))

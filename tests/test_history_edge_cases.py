@@ -3,6 +3,8 @@ its SQL statement over the same rows."""
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from palimpsest.plans import approx, growth, history_stats
@@ -114,3 +116,12 @@ def test_heavy_contributors_on_edge_cases(spark, wiki):
     shares = {(r.name, r.id, r.ip): r.share for r in approx.approx_heavy_contributors(spark, wiki).collect()}
     # Xavier: 3 revisions in the war (its copy counts once), 5 in the chain, 1 on the talk page.
     assert shares[("Xavier", 11, None)] == pytest.approx(9 / 22)
+
+
+def test_gaps_of_a_very_long_history(spark, scratch_dir):
+    """The work must not grow with the square of a page's revisions (made-up page, one revision a second)."""
+    revs = [revision(i, X, ts=f"2024-05-01T{i // 3600:02}:{i // 60 % 60:02}:{i % 60:02}Z") for i in range(40_000)]
+    write_history(spark, scratch_dir, [(1, 0, "Long", revs)])
+    start = time.monotonic()
+    assert [tuple(r) for r in history_stats.revision_gaps(spark, scratch_dir).collect()] == [(1, 39_999, 1.0, 1)]
+    assert time.monotonic() - start < 30
