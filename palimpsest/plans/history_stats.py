@@ -336,10 +336,15 @@ def co_editor_pairs(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump:
                          & (F.col("a.user_id") < F.col("b.user_id")))
                   .select(F.col("a.user_id").alias("a"), F.col("b.user_id").alias("b"))
                   .distinct())
-    # Exact overlap: the pages of a that b also edited.
-    pa = edited.select(F.col("user_id").alias("a"), "p_id")
-    pb = edited.select(F.col("user_id").alias("b"), "p_id")
-    shared = (candidates.join(pa, "a").join(pb, ["b", "p_id"])
+    # Exact overlap: the pages of the user with fewer of them that the other also edited,
+    # so an account editing most pages isn't listed again for everyone it met.
+    for side in ("a", "b"):
+        candidates = candidates.join(degree.select(F.col("user_id").alias(side), F.col("n_pages").alias(f"n_{side}")), side)
+    a_fewer = F.col("n_a") <= F.col("n_b")
+    few = candidates.select("a", "b", F.when(a_fewer, F.col("a")).otherwise(F.col("b")).alias("few"),
+                            F.when(a_fewer, F.col("b")).otherwise(F.col("a")).alias("many"))
+    shared = (few.join(edited.withColumnRenamed("user_id", "few"), "few")
+              .join(edited.withColumnRenamed("user_id", "many"), ["many", "p_id"])
               .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")))
     return shared.where(F.col("shared") >= m).select("a", "b", "shared")
 

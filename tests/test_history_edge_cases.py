@@ -125,3 +125,12 @@ def test_gaps_of_a_very_long_history(spark, scratch_dir):
     start = time.monotonic()
     assert [tuple(r) for r in history_stats.revision_gaps(spark, scratch_dir).collect()] == [(1, 39_999, 1.0, 1)]
     assert time.monotonic() - start < 30
+
+
+def test_pairs_with_an_account_that_edits_everything(spark, scratch_dir):
+    """Made-up pages: account 1 edits all, and each other account five of them."""
+    people = [(f"U{n}", n, None) for n in range(1, 9)]
+    pages = [(p, 0, f"P{p}", [revision(100 * p, people[0]), revision(100 * p + 1, people[1 + p // 5])]) for p in range(35)]
+    write_history(spark, scratch_dir, pages)
+    assert sorted(tuple(r) for r in history_stats.co_editor_pairs(spark, scratch_dir).collect()) == [
+        (1, n, 5) for n in range(2, 9)]
