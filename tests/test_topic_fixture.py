@@ -4,8 +4,9 @@ literal and resolved readings changes the answer."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from palimpsest.plans import topic
+from palimpsest.plans import topic, topic_stages
 from tests.wiki_builders import revision, write_history, write_links, write_user_groups
 
 # Pages, titles, contributors and addresses below are made up for the test.
@@ -120,3 +121,13 @@ def test_without_bots_drops_active_bot_only(spark, wiki):
     got = _ranking(topic.top_contributors_without_bots(spark, wiki, "jazz"))
     # Eve holds the bot group without expiry; Bob's membership expired.
     assert ("Eve", 2) not in got and ("Bob", 5) in got
+
+
+def test_repeated_revisions_are_dealt_out(spark, scratch_dir, monkeypatch):
+    """A made-up page that links to itself ten times: found once by title and twice by each link."""
+    monkeypatch.setattr(topic_stages, "BLOCK", 4)
+    write_history(spark, scratch_dir, [(1, 0, "Jazz", [revision(1, ("Ann", 5, None))])])
+    write_links(spark, scratch_dir, [(1, 0, "Jazz", 0)] * 10)
+    rows = topic_stages.topic_revisions(spark, scratch_dir).withColumn("task", F.spark_partition_id()).collect()
+    assert [tuple(r)[:3] for r in rows] == [("Ann", 5, None)] * 21
+    assert len({r.task for r in rows}) > 1
