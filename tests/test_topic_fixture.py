@@ -131,3 +131,18 @@ def test_repeated_revisions_are_dealt_out(spark, scratch_dir, monkeypatch):
     rows = topic_stages.topic_revisions(spark, scratch_dir).withColumn("task", F.spark_partition_id()).collect()
     assert [tuple(r)[:3] for r in rows] == [("Ann", 5, None)] * 21
     assert len({r.task for r in rows}) > 1
+
+
+def test_repeated_pages_are_dealt_out(spark, scratch_dir, monkeypatch):
+    """The same made-up page: one task would hold all its copies at once."""
+    monkeypatch.setattr(topic_stages, "BLOCK", 4)
+    write_history(spark, scratch_dir, [(1, 0, "Jazz", [revision(1, ("Ann", 5, None))]), (2, 0, "Vide", [])])
+    write_links(spark, scratch_dir, [(1, 0, "Jazz", 0)] * 10 + [(1, 0, "Vide", 0)] * 3)
+    for most in (100, 0):  # revisions that may be broadcast
+        monkeypatch.setattr(topic_stages, "MAX_BROADCAST_REVISIONS", most)
+        for job, times in ((topic_stages.outgoing_pages, 10), (topic_stages.incoming_pages, 10)):
+            rows = job(spark, scratch_dir).withColumn("task", F.spark_partition_id()).collect()
+            long = [r for r in rows if r.p_revisions]
+            assert [(r.p_id, r.p_revisions[0].r_id) for r in long] == [(1, 1)] * times
+            assert len(rows) - times == (3 if job is topic_stages.outgoing_pages else 0)
+            assert most == 0 or len({r.task for r in long}) > 1
