@@ -5,8 +5,7 @@ Defaults: wiki ``qywiki``, dump ``20260201``.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from palimpsest.functions.text import normalized
@@ -16,6 +15,7 @@ from palimpsest.operators.sizing import checkpointed
 from palimpsest.sources import tables
 
 WIKI, DUMP = "qywiki", "20260201"
+PLACE_BITS = 16  # for a place in a title
 BLOCK = 512  # links of one source that a task pairs with each other
 
 
@@ -69,7 +69,8 @@ def remainders(text: str, most: int) -> set[str]:
     """``text`` with up to ``most`` characters left out.
 
     Two strings within ``most`` insertions, deletions and replacements of each
-    other have at least one remainder in common.
+    other have at least one remainder in common.  This is for single strings,
+    :func:`shortened` does the same for a table.
     """
     found = shorter = {text}
     for _ in range(most):
@@ -78,40 +79,73 @@ def remainders(text: str, most: int) -> set[str]:
     return found
 
 
+def shortened(titles: DataFrame, text: str, most: int) -> DataFrame:
+    """``titles`` with each of the :func:`remainders` of column ``text``, and where characters are missing.
+
+    ``text`` becomes the remainder.  ``cuts`` holds the places in it that lack a
+    character, for :func:`distance_at`.  All is done row by row, without a shuffle.
+    """
+    rows = titles.withColumns({"cuts": F.lit(0).cast("long"), "_at": F.lit(1)})
+    for _ in range(most):
+        # Characters go from left to right; the place after the last one stands for none.
+        size = F.length(text)
+        rows = rows.withColumn("_at", F.explode(F.sequence("_at", size + 1)))
+        rows = rows.withColumn("cuts", F.when(F.col("_at") > size, F.col("cuts")).otherwise(F.shiftleft("cuts", PLACE_BITS) + F.col("_at")))
+        rows = rows.withColumn(text, F.concat(F.substring(text, F.lit(1), F.col("_at") - 1),
+                                              F.substring(text, F.col("_at") + 1, size)))
+    return rows.drop("_at")
+
+
+def distance_at(cuts: str, others: str, most: int) -> Column:
+    """The edits between two titles with the same remainder, which lack characters at ``cuts`` and ``others``.
+
+    A character missing from both in the same place is replaced, any other inserted or deleted.
+    """
+    def places(packed):
+        found = [F.shiftright(packed, PLACE_BITS * i).bitwiseAND(2 ** PLACE_BITS - 1) for i in range(most)]
+        # Several in one place are told apart by their number.
+        return [p * most + sum(((q == p).cast("int") for q in found[:i]), F.lit(0)) for i, p in enumerate(found)]
+
+    one, other = places(cuts), places(others)
+    missing = [sum(((p >= most).cast("int") for p in side), F.lit(0)) for side in (one, other)]
+    return missing[0] + missing[1] - sum((((p == q) & (p >= most)).cast("int") for p in one for q in other), F.lit(0))
+
+
 def redirect_suggestions(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
                          distance: int = 2) -> DataFrame:
     """For each missing page that pages link to, the page with nearly the same title.
 
     Titles are compared without case, accents and punctuation; up to
     ``distance`` characters may be inserted, deleted or replaced.  The nearest page of the
-    namespace is taken, the smallest p_id of equally near ones.  Only titles that
-    share one of their :func:`remainders` are compared, so the work grows with the
-    titles, not with their pairs.
+    namespace is taken, the smallest p_id of equally near ones.  Titles meet at
+    the :func:`remainders` they share.  Characters missing in the same place of both
+    are replaced, others inserted or deleted, so the places give the distance where
+    the titles meet.  Only the best page so far moves on from there, so what is
+    shuffled grows with the titles, not with the pairs of similar ones.
     """
     pages = distinct_pages(tables.history(spark, base_dir, wiki, dump))
     links = tables.links(spark, base_dir, wiki, dump).select("pl_from", "pl_namespace", "pl_title").distinct()
     sources = pages.select(F.col("p_id").alias("pl_from")).distinct()
     red = (resolve(links, pages).where(F.col("target_id").isNull()).join(sources, "pl_from", "left_semi")
            .groupBy("pl_namespace", "title").agg(F.count_distinct("pl_from").alias("linking")))
-    red = checkpointed(red.withColumn("norm", normalized("title")))
+    red = checkpointed(red.withColumn("norm", normalized("title")).withColumn("red", F.monotonically_increasing_id()))
     named = (pages.withColumn("norm", normalized(page_key_title("p_namespace", "p_title")))
              .groupBy(F.col("p_namespace").alias("pl_namespace"), F.col("norm").alias("target"))
              .agg(F.min(F.struct(F.col("p_id").alias("id"), F.col("p_title").alias("title"))).alias("page")))
     named = checkpointed(named)
 
-    def shortened(titles: pa.Array) -> pa.Array:
-        return pa.array([list(remainders(t, distance)) for t in titles.to_pylist()], pa.list_(pa.string()))
-
-    def index(titles, norm):
-        rest = F.explode(F.arrow_udf(shortened, "array<string>")(norm)).alias("rest")
-        return titles.select("pl_namespace", norm, rest).withColumn("rest", F.xxhash64("rest"))
-
-    near = (index(red.select("pl_namespace", "norm").distinct(), "norm")
-            .join(index(named, "target"), ["pl_namespace", "rest"])
-            .select("pl_namespace", "norm", "target").distinct()
-            .withColumn("distance", F.levenshtein("norm", "target")).where(F.col("distance") <= distance)
-            .join(named, ["pl_namespace", "target"])
-            .groupBy("pl_namespace", "norm").agg(F.min(F.struct("distance", "page")).alias("best")))
-    return (red.join(near, ["pl_namespace", "norm"])
-            .select("pl_namespace", "title", "linking", F.col("best.page.id").alias("target_id"),
-                    F.col("best.page.title").alias("target_title"), F.col("best.distance").alias("distance")))
+    def index(titles, text, *kept):
+        return shortened(titles, text, distance).select(F.xxhash64("pl_namespace", text).alias("rest"), *kept)
+
+    targets = index(named.select("pl_namespace", "target", F.col("page.id").alias("id")), "target",
+                    "id", F.col("cuts").alias("others"))
+    near = (index(red, "norm", "red", "cuts").join(targets, "rest")
+            .select("red", distance_at("cuts", "others", distance).alias("distance"), "id")
+            .where(F.col("distance") <= distance)
+            .groupBy("red").agg(F.min(F.struct("distance", "id")).alias("best")).select("red", "best.*"))
+    return (red.join(near, "red")
+            .join(named.withColumn("id", F.col("page.id")), ["pl_namespace", "id"])
+            .where(F.levenshtein("norm", "target") == F.col("distance"))
+            .groupBy("pl_namespace", "title", "linking", F.col("id").alias("target_id"), "distance")
+            .agg(F.min("page.title").alias("target_title"))
+            .select("pl_namespace", "title", "linking", "target_id", "target_title", "distance"))

@@ -85,6 +85,17 @@ def test_near_titles_share_a_remainder():
     assert all(rest[a] & rest[b] for a in words for b in words if distance(a, b) <= 2)
 
 
+def test_missing_characters_give_the_distance(spark):
+    words = ["", "a", "ab", "ba", "abc", "xyz", "abcd", "badc", "aabb", "aaab", "abxy", "cafe"]
+    titles = spark.createDataFrame([(w, w) for w in words], "word string, text string")
+    rest = suggestions.shortened(titles, "text", 2).toDF("word", "text", "cuts")
+    assert {(r.word, r.text) for r in rest.collect()} == {(w, x) for w in words for x in suggestions.remainders(w, 2)}
+    met = rest.join(rest.toDF("other", "text", "others"), "text").withColumn("d", suggestions.distance_at("cuts", "others", 2))
+    got = {(r.word, r.other): r.d for r in met.groupBy("word", "other").agg({"d": "min"}).toDF("word", "other", "d").collect()}
+    near = {(a, b): distance(a, b) for a in words for b in words if distance(a, b) <= 2}
+    assert {pair: d for pair, d in got.items() if d <= 2} == near
+
+
 def test_nested_reverts():
     """Made-up histories: letters are texts, ? an unknown one."""
     def stands(texts):
