@@ -19,26 +19,57 @@ PLACE_BITS = 16  # for a place in a title
 BLOCK = 512  # links of one source that a task pairs with each other
 
 
+def with_last_item(members: DataFrame, at_least: int) -> DataFrame:
+    """``members`` that can lead to each other, with what is known of their owner.
+
+    Two owners with two items in common also meet at one that is the largest of
+    neither, so each owner's largest item (the one with most owners) is left out,
+    unless one common item is enough.  It is kept as ``last``; ``seen`` has a bit for
+    each of the owner's items, so that most others can be ruled out in place.
+    """
+    place = F.struct("n", "item")
+    sized = members.join(members.groupBy("item").agg(F.count("*").alias("n")), "item")
+    owners = sized.groupBy("owner").agg(F.max(place).alias("last"), F.bit_or(_bit("item")).alias("seen"))
+    if at_least < 2:
+        return sized.join(owners.withColumn("last", F.when(F.lit(False), F.col("last"))), "owner")
+    return sized.join(owners, "owner").where(place < F.col("last"))
+
+
+def _bit(item) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(item), F.lit(64)).cast("int"))
+
+
 def shared_items(members: DataFrame, at_least: int) -> DataFrame:
     """(a, b, shared): owners a < b that have ``at_least`` items in common.
 
     ``members`` has distinct (item, owner) rows.  The owners of an item are
     dealt into blocks of about 512, and each two blocks meet under a key of their
     own, so an item that everybody has is spread over many tasks.  Pairs are
-    counted before they are shuffled.
+    counted before they are shuffled.  They don't meet at the largest item of
+    either (see :func:`with_last_item`), where most pairs have nothing else in
+    common; only the smaller of these two can be common without being counted, and
+    it is looked up.
     """
-    sizes = members.groupBy("item").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    dealt = members.join(sizes, "item").withColumn("own", F.pmod(F.xxhash64("owner"), "blocks"))
+    dealt = (with_last_item(members, at_least).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+             .select("item", F.pmod(F.xxhash64("owner"), "blocks").alias("own"), "blocks",
+                     F.struct("last", "owner", "seen").alias("member")))
     last = F.col("blocks") - 1
-    left = dealt.select("item", F.col("owner").alias("a"), F.col("own").alias("i"),
+    left = dealt.select("item", F.col("member").alias("x"), F.col("own").alias("i"),
                         F.explode(F.sequence("own", last)).alias("j"))
-    right = dealt.select("item", F.col("owner").alias("b"), F.col("own").alias("j"),
+    right = dealt.select("item", F.col("member").alias("y"), F.col("own").alias("j"),
                          F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("i"))
     # Within a block each pair would come twice; across two blocks it comes once, in either order.
-    once = (F.col("i") != F.col("j")) | (F.col("a") < F.col("b"))
-    return (left.join(right, ["item", "i", "j"]).where(once)
-            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count("*").alias("shared")).where(F.col("shared") >= at_least))
+    once = (F.col("i") != F.col("j")) | (F.col("x.owner") < F.col("y.owner"))
+    pairs = (left.join(right, ["item", "i", "j"]).where(once)
+             .select(F.least("x.owner", "y.owner").alias("a"), F.greatest("x.owner", "y.owner").alias("b"),
+                     F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")))
+    maybe = F.col("y.seen").bitwiseAND(_bit("x.last.item")) != 0
+    counted = (pairs.select("a", "b", F.col("y.owner").alias("owner"), F.when(maybe, F.col("x.last.item")).alias("item"))
+               .groupBy("a", "b", "owner", "item").agg(F.count("*").alias("shared"))
+               .where(F.col("shared") + F.col("item").isNotNull().cast("int") >= at_least))
+    return (counted.join(members.select("item", "owner", F.lit(1).alias("more")), ["item", "owner"], "left")
+            .select("a", "b", (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"))
+            .where(F.col("shared") >= at_least))
 
 
 def related_pages(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: str = DUMP,
@@ -48,7 +79,7 @@ def related_pages(spark: SparkSession, base_dir: str, wiki: str = WIKI, dump: st
     Two pages are related when ``at_least`` pages link to both; similarity is the
     share of these among the pages that link to either.  Pages linked from
     everywhere count like any other.  The work grows with the square of the links
-    on a page, not with the number of links to it.
+    on a page, without those to pages that no page with more links links to.
     """
     _, edges = resolved_edges(tables.history(spark, base_dir, wiki, dump), tables.links(spark, base_dir, wiki, dump))
     edges = checkpointed(edges)

@@ -39,6 +39,21 @@ def test_related_pages(spark, monkeypatch, size, block):
     assert {tuple(r) for r in suggestions.related_pages(spark, data_dir(size)).collect()} == want
 
 
+@pytest.mark.parametrize("at_least", [1, 2, 3])
+def test_shared_items(spark, at_least):
+    """Every owner has item 0; owners also have the divisors of their number."""
+    items = {owner: {0} | {i for i in range(2, 8) if owner % i == 0} for owner in range(100, 160)}
+    members = spark.createDataFrame([(i, o) for o, found in items.items() for i in found], "item long, owner long")
+    want = {(a, b, len(items[a] & items[b])) for a, b in combinations(items, 2) if len(items[a] & items[b]) >= at_least}
+    assert {tuple(r) for r in suggestions.shared_items(members, at_least).collect()} == want
+
+
+def test_owners_do_not_meet_at_an_item_that_all_have(spark):
+    members = spark.createDataFrame([(0, o) for o in range(50)] + [(o + 1, o) for o in range(50)] + [(1, 7)], "item long, owner long")
+    assert suggestions.with_last_item(members, 2).where("item = 0").isEmpty()
+    assert [tuple(r) for r in suggestions.shared_items(members, 2).collect()] == [(0, 7, 2)]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
