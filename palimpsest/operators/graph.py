@@ -223,14 +223,19 @@ def modular_clusters(edges: DataFrame) -> DataFrame:
     total = links.agg(2 * F.sum("w")).first()[0]
     while total:
         weights = ends(links).groupBy("c").agg(F.sum("w").alias("k"))
-        near = ends(links.where(F.col("a") != F.col("b")))
-        for side in ("c", "other"):
+        # Both sides gain the same, so a link is weighed once and only then seen from both.
+        near = links.where(F.col("a") != F.col("b"))
+        for side in ("a", "b"):
             near = near.join(weights.select(F.col("c").alias(side), F.col("k").alias(f"k_{side}")), side)
-        gain = F.col("w") - F.col("k_c") * F.col("k_other") / total
+        gain = F.col("w") - F.col("k_a") * F.col("k_b") / total
+        near = near.withColumn("gain", gain).where(F.col("gain") > 0)
+        near = near.select(F.explode(F.array(*[
+            F.struct(F.col(c).alias("c"), F.col(o).alias("other"), F.col(f"k_{c}").alias("k_c"), F.col(f"k_{o}").alias("k_other"))
+            for c, o in (("a", "b"), ("b", "a"))])).alias("e"), "w", "gain").select("e.*", "w", "gain")
         # Ties go by the pair, so that the best pair of all is each other's choice.
         pair = F.xxhash64(F.least("c", "other"), F.greatest("c", "other"))
-        rank = F.struct(gain.alias("gain"), pair.alias("pair"), F.col("other").alias("other"))
-        best = written(near.where(gain > 0).groupBy("c").agg(
+        rank = F.struct("gain", pair.alias("pair"), "other")
+        best = written(near.groupBy("c").agg(
             F.max_by(F.struct("other", "w", "k_c", "k_other"), rank).alias("x")).select("c", "x.*"))
         if best.isEmpty():
             break
