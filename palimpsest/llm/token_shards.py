@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from array import array
@@ -10,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ from palimpsest.operators.sizing import checkpointed
 
 SHARD_TOKENS = 1 << 22
 _CACHED_WORDS = 1_000_000
-_MARKS = string.punctuation.encode()
+_BEFORE_MARKS = f"^[^{re.escape(string.punctuation)}]+"
+_TEXT_BYTES = 1 << 24  # encoded at a time
 
 
 @lru_cache(maxsize=1)
@@ -33,10 +36,11 @@ class WordEncoder:
     """Token ids of whole texts from a tokenizer that never joins words.
 
     For a tokenizer that drops white space before it splits (as the files
-    with word ends do), the ids of a text are those of its words in turn.  Each
-    word is encoded once and kept, as words repeat far more than texts do.  The
-    tokenizer also parts letters from the marks behind them, so both are encoded
-    apart.
+    with word ends do), the ids of a text are those of its words in turn.  Words
+    repeat far more than texts do, so Arrow finds the distinct ones of many texts
+    at once and puts their ids in place of the words.  The tokenizer also parts
+    letters from the marks behind them and lower-cases them, so words that differ
+    only in these are encoded once and kept.
     """
 
     def __init__(self, path: str):
@@ -47,63 +51,70 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[bytes, bytes] = {}
-        self.letters: dict[bytes, bytes] = {}  # the same word in lower case, without marks
+        self.known: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > _CACHED_WORDS:
-            self.known.clear()
-        if len(self.letters) + len(words) > _CACHED_WORDS:
-            self.letters.clear()
-        plain, cores, tails = [], [], []  # words of letters only, but for marks at the end
-        for word in words:
-            core = word.rstrip(_MARKS)
-            if core.isalpha():  # ASCII letters, which the tokenizer lower-cases
-                core = core.lower()
-            elif core.isascii() or not core.decode("utf-8", "replace").isalpha():
-                self.known[word] = self._whole(word.decode("utf-8", "replace")).tobytes()
-                continue
-            plain.append(word)
-            cores.append(core)
-            tails.append(word[len(core):])
-        runs = {b"": b""} | {t: self._whole(t.decode()).tobytes() for t in set(tails) if t}
-        for word, core, tail in zip(plain, self._letters(cores), tails):
-            self.known[word] = core + runs[tail]
-
-    def _letters(self, cores: list[bytes]):
-        """Ids of words of letters.
-
-        The tokenizer's model takes ASCII words as they are.  Others are
-        encoded as one text, which is cut behind the tokens that end a word.
+    def _learn(self, words: list[str]) -> None:
+        """Encode words.
+
+        The tokenizer's model takes lower-case ASCII letters as they are.  Other
+        words of letters are encoded as one text, which is cut behind the tokens
+        that end a word.
         """
-        known, rest, split = self.letters, [], self.tokenizer.model.tokenize
-        for core in set(cores) - known.keys():
-            if core.isascii():
-                known[core] = array("I", [t.id for t in split(core.decode())]).tobytes()
+        known, rest, split = self.known, [], self.tokenizer.model.tokenize
+        for word in words:
+            if not word.isalpha():
+                known[word] = self._whole(word).tobytes()
+            elif word.isascii():
+                known[word] = array("I", [t.id for t in split(word)]).tobytes()
             else:
-                rest.append(core)
+                rest.append(word)
         for at in range(0, len(rest), 500):
             part = rest[at:at + 500]
-            ids = self._whole(b" ".join(part).decode())
+            ids = self._whole(" ".join(part))
             cuts = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             if len(cuts) == len(part):
                 data = ids.tobytes()
-                known.update((core, data[a:b]) for core, a, b in zip(part, [0, *cuts], cuts))
+                known.update((word, data[a:b]) for word, a, b in zip(part, [0, *cuts], cuts))
             else:  # some word isn't one run of letters to the tokenizer
-                known.update((core, self._whole(core.decode()).tobytes()) for core in part)
-        return map(known.__getitem__, cores)
+                known.update((word, self._whole(word).tobytes()) for word in part)
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [(t or "").encode("utf-8", "replace").split() for t in texts]
-        new = set().union(*split) - self.known.keys()
+    def _ids(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, looked up once for equal words."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self.known]
         if len(self.known) + len(new) > _CACHED_WORDS:
-            new = set().union(*split)
+            self.known.clear()
+            new = distinct
         self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        return pa.array([self.known[w] for w in distinct], pa.large_binary()).take(coded.indices)
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        letters = pc.ascii_rtrim(words, string.punctuation)
+        # Words of letters only, but for marks at the end.  A letter that the tokenizer takes
+        # apart leaves an accent, which it doesn't part from the marks.
+        plain = pc.utf8_is_alpha(pc.utf8_normalize(pc.replace_substring(letters, "İ", "i\u0307"), "NFC"))
+        marks = pc.if_else(plain, pc.replace_substring_regex(words, _BEFORE_MARKS, ""), "")
+        ids = pc.binary_join_element_wise(
+            self._ids(pc.if_else(plain, pc.ascii_lower(letters), words)), self._ids(marks),
+            pa.scalar(b"", pa.large_binary())).take(coded.indices)
+        data = ids.buffers()[2]
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()].tolist()
+        return [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
+
+
+def _parts(batch: pa.RecordBatch):
+    """The batch in slices of about ``_TEXT_BYTES`` of text; a longer text is in one slice."""
+    ends = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // _TEXT_BYTES)) + 1).tolist()
+    return (batch.slice(a, b - a) for a, b in zip([0, *cuts], [*cuts, len(batch)]))
 
 
 def write_shards(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text",
@@ -128,8 +139,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, text: str = "text
                 {"shard": [first + number], "path": [path], "n_tokens": [len(ids)]})
 
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in _parts(batch):
                 for name, ids in zip(part.column(0).to_pylist(), encode_texts(part.column(1).to_pylist())):
                     names.append(name)
                     held.append(ids + end)

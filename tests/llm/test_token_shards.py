@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from palimpsest.llm.queries import TOKENIZER
-from palimpsest.llm.token_shards import encoder, read_documents, write_shards
+from palimpsest.llm.token_shards import WordEncoder, encoder, read_documents, write_shards
 from palimpsest.llm.wavelet import WaveletMatrix, encode
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -38,6 +38,25 @@ def test_words_give_the_ids_of_whole_texts(plain):
         plain.encode(t, add_special_tokens=False).ids for t in ODD + [""]]
 
 
+def test_letters_that_come_apart_before_marks(plain):
+    texts = ["KARDEŞİ. İ!", "क़! क़, a", "ÉTÉ, été; É!"]
+    assert [ids_of(x) for x in encoder(PATH)(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_repeated_words_are_looked_up_once(plain):
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, key):
+            self.lookups += 1
+            return super().__getitem__(key)
+
+    encode_texts, texts = WordEncoder(PATH), ["The cat, the CAT. 12 "] * 1000
+    encode_texts.known = Counted()
+    assert [ids_of(x) for x in encode_texts(texts)] == [plain.encode(texts[0], add_special_tokens=False).ids] * 1000
+    assert encode_texts.known.lookups < 20
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(codec="utf-8"), max_size=12)
                 | st.text("abAB'é.,!|<> sştT", max_size=12), max_size=12))
